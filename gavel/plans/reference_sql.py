@@ -1,0 +1,306 @@
+"""Reference statements in DuckDB SQL for the jobs in ``table_jobs``.
+
+Each statement restates what a job returns in plain SQL, over the tables
+registered as views under their own names (``auction_messages``,
+``merged_auction_record``, ``incoming_auction_record``, ``ingest_offsets``). The
+test suite runs each statement with DuckDB and compares its rows with the Spark
+job's; they are a second, independent formulation, not the implementation.
+Jobs whose result is an estimate, a sample or a table written elsewhere have no
+statement here.
+"""
+
+from __future__ import annotations
+
+_TEXT_COLUMNS = [
+    "record_source", "source_artist_id", "artfacts_artist_name", "title", "artwork_created_date", "medium",
+    "dimension", "edition", "estimate_price", "realized_price", "lot", "auction_sale_organization", "category",
+    "auction_sale_title", "location", "converted_dimension",
+]
+_ALL = ("record_source, artfacts_artist_id, source_artist_id, artfacts_artist_name, title, artwork_created_date, "
+        "medium, dimension, edition, estimate_price, realized_price, lot, auction_sale_organization, sale_date, "
+        "category, auction_sale_title, location, converted_dimension")
+
+
+def _typed(table: str) -> str:
+    cols = []
+    for c in _ALL.split(", "):
+        if c in _TEXT_COLUMNS:
+            cols.append(f"CASE WHEN {c} IS NULL OR {c} = '' OR {c} = 'null' THEN NULL ELSE {c} END AS {c}")
+        elif c == "sale_date":
+            cols.append("CASE WHEN regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+                        "THEN CAST(try_strptime(sale_date, '%Y-%m-%d') AS DATE) END AS sale_date")
+        else:
+            cols.append(f"CAST({c} AS INTEGER) AS {c}")
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+def _tok(expr: str) -> str:
+    return (f"list_distinct(list_transform(regexp_extract_all(coalesce({expr}, ''), '[\\p{{L}}\\p{{N}}]+'), "
+            f"lambda t: lower(t)))")
+
+
+def _contains(a: str, b: str) -> str:
+    return f"(CASE WHEN len({b}) = 0 THEN len({a}) = 0 ELSE list_has_all({a}, {b}) END)"
+
+
+def _with_tokens(source: str) -> str:
+    return (f"SELECT *, {_tok('auction_sale_organization')} AS org_t, {_tok('auction_sale_title')} AS title_t "
+            f"FROM ({source})")
+
+
+# The typed master and batch, each row with its house and sale-title token lists.
+TYPED_TABLES = f"""
+master AS ({_with_tokens(_typed('merged_auction_record'))}),
+incoming AS ({_with_tokens(_typed('incoming_auction_record'))})
+"""
+
+# A master row m matching an incoming row i.
+MATCH = ("m.artfacts_artist_id = i.artfacts_artist_id AND m.lot IS NOT DISTINCT FROM i.lot "
+         "AND m.sale_date IS NOT DISTINCT FROM i.sale_date "
+         f"AND {_contains('m.org_t', 'i.org_t')} AND {_contains('m.title_t', 'i.title_t')}")
+
+_PREF = "coalesce(m.record_source = 'artsy', false)"
+
+
+def _merged(c: str) -> str:
+    if c in ("record_source", "source_artist_id"):
+        return f"CASE WHEN {_PREF} THEN m.{c} ELSE i.{c} END AS {c}"
+    if c == "edition":
+        return "coalesce(m.edition, i.edition) AS edition"
+    if c in ("artfacts_artist_id", "lot", "sale_date", "category"):
+        return f"m.{c} AS {c}"
+    return f"CASE WHEN {_PREF} THEN coalesce(m.{c}, i.{c}) ELSE i.{c} END AS {c}"
+
+
+MERGED_COLUMNS = ", ".join(_merged(c) for c in _ALL.split(", "))
+
+TYPED_BATCH = f"WITH {TYPED_TABLES} SELECT {_ALL} FROM incoming"
+
+MATCHING_PAIRS = f"""WITH {TYPED_TABLES}
+SELECT m.artfacts_artist_id, m.lot, m.sale_date,
+       m.record_source AS master_source, m.auction_sale_organization AS master_organization,
+       m.auction_sale_title AS master_sale_title,
+       i.record_source AS incoming_source, i.auction_sale_organization AS incoming_organization,
+       i.auction_sale_title AS incoming_sale_title
+FROM master m JOIN incoming i ON {MATCH}"""
+
+UNMATCHED_MASTER_ROWS = f"""WITH {TYPED_TABLES}
+SELECT {_ALL} FROM master m WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE {MATCH})"""
+
+NEW_INCOMING_ROWS = f"""WITH {TYPED_TABLES}
+SELECT {_ALL} FROM incoming i WHERE NOT EXISTS (SELECT 1 FROM master m WHERE {MATCH})"""
+
+
+def _merge_subset(cols: list[str]) -> str:
+    keys = ["artfacts_artist_id", "lot", "sale_date"]
+    return ", ".join(_merged(c) for c in keys + [c for c in cols if c not in keys])
+
+
+MERGED_DESCRIPTIVE_COLUMNS = f"""WITH {TYPED_TABLES}
+SELECT {_merge_subset(['artfacts_artist_name', 'title', 'artwork_created_date', 'medium', 'dimension',
+                       'estimate_price', 'realized_price', 'auction_sale_organization', 'auction_sale_title',
+                       'location', 'converted_dimension'])}
+FROM master m JOIN incoming i ON {MATCH}"""
+
+MERGED_PROVENANCE = f"""WITH {TYPED_TABLES}
+SELECT {_merge_subset(['record_source', 'source_artist_id'])} FROM master m JOIN incoming i ON {MATCH}"""
+
+MERGED_EDITION = f"""WITH {TYPED_TABLES}
+SELECT {_merge_subset(['edition'])} FROM master m JOIN incoming i ON {MATCH}"""
+
+MASTER_KEYS_AND_CATEGORY = f"""WITH {TYPED_TABLES}
+SELECT {_merge_subset(['category'])} FROM master m JOIN incoming i ON {MATCH}"""
+
+_UPSERT_BODY = f"""
+SELECT {_ALL} FROM master m WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE {MATCH})
+UNION ALL
+SELECT {MERGED_COLUMNS} FROM master m JOIN incoming i ON {MATCH}
+UNION ALL
+SELECT {_ALL} FROM incoming i WHERE NOT EXISTS (SELECT 1 FROM master m WHERE {MATCH})"""
+
+UPSERTED_MASTER = f"WITH {TYPED_TABLES} {_UPSERT_BODY}"
+
+UPSERTED_MASTER_AS_TEXT = f"""WITH {TYPED_TABLES}, upserted AS ({_UPSERT_BODY})
+SELECT {', '.join(
+    "coalesce(lot, '') AS lot" if c == 'lot' else
+    "coalesce(strftime(sale_date, '%Y-%m-%d'), 'null') AS sale_date" if c == 'sale_date' else
+    'artfacts_artist_id' if c == 'artfacts_artist_id' else
+    f"coalesce({c}, 'null') AS {c}" for c in _ALL.split(', '))}
+FROM upserted"""
+
+FUZZY_TEST_ON_CANDIDATES = f"""WITH {TYPED_TABLES}
+SELECT m.artfacts_artist_id, m.lot, m.sale_date,
+       m.auction_sale_organization AS master_organization, i.auction_sale_organization AS incoming_organization,
+       {_contains('m.org_t', 'i.org_t')} AS organization_contained,
+       m.auction_sale_title AS master_sale_title, i.auction_sale_title AS incoming_sale_title,
+       {_contains('m.title_t', 'i.title_t')} AS sale_title_contained
+FROM master m JOIN incoming i
+  ON m.artfacts_artist_id = i.artfacts_artist_id AND m.lot IS NOT DISTINCT FROM i.lot
+ AND m.sale_date IS NOT DISTINCT FROM i.sale_date"""
+
+UPSERT_COUNTS = f"""WITH {TYPED_TABLES},
+pairs AS (SELECT m.rid AS mid, i.rid AS iid
+          FROM (SELECT *, row_number() OVER () AS rid FROM master) m
+          JOIN (SELECT *, row_number() OVER () AS rid FROM incoming) i ON {MATCH}),
+c AS (SELECT (SELECT count(*) FROM master) AS master_before,
+             (SELECT count(*) FROM incoming) AS incoming,
+             (SELECT count(DISTINCT mid) FROM pairs) AS matched_master_rows,
+             (SELECT count(DISTINCT iid) FROM pairs) AS matched_incoming_rows,
+             (SELECT count(*) FROM pairs) AS matched_pairs)
+SELECT master_before, incoming, matched_master_rows, matched_incoming_rows, matched_pairs,
+       master_before - matched_master_rows AS untouched_master,
+       incoming - matched_incoming_rows AS new_records,
+       master_before - matched_master_rows + matched_pairs + incoming - matched_incoming_rows AS master_after
+FROM c"""
+
+PAIRS_BY_SOURCE = f"""WITH {TYPED_TABLES}
+SELECT m.record_source AS master_source, i.record_source AS incoming_source, count(*) AS pairs
+FROM master m JOIN incoming i ON {MATCH} GROUP BY 1, 2"""
+
+CANDIDATE_GROUP_SIZES = f"""WITH {TYPED_TABLES},
+gm AS (SELECT artfacts_artist_id, lot, sale_date, count(*) AS n FROM master
+       WHERE artfacts_artist_id IS NOT NULL GROUP BY ALL),
+gi AS (SELECT artfacts_artist_id, lot, sale_date, count(*) AS n FROM incoming
+       WHERE artfacts_artist_id IS NOT NULL GROUP BY ALL),
+gp AS (SELECT m.artfacts_artist_id, m.lot, m.sale_date, count(*) AS n
+       FROM master m JOIN incoming i ON {MATCH} GROUP BY ALL)
+SELECT gm.artfacts_artist_id, gm.lot, gm.sale_date, gm.n AS master_rows, gi.n AS incoming_rows,
+       gm.n * gi.n AS candidate_pairs, coalesce(gp.n, 0) AS matching_pairs
+FROM gm JOIN gi ON gm.artfacts_artist_id = gi.artfacts_artist_id AND gm.lot IS NOT DISTINCT FROM gi.lot
+                AND gm.sale_date IS NOT DISTINCT FROM gi.sale_date
+LEFT JOIN gp ON gm.artfacts_artist_id = gp.artfacts_artist_id AND gm.lot IS NOT DISTINCT FROM gp.lot
+            AND gm.sale_date IS NOT DISTINCT FROM gp.sale_date"""
+
+FANOUT_HISTOGRAM = f"""WITH {TYPED_TABLES},
+mr AS (SELECT *, row_number() OVER () AS rid FROM master),
+ir AS (SELECT *, row_number() OVER () AS rid FROM incoming),
+mf AS (SELECT m.rid, (SELECT count(*) FROM ir i WHERE {MATCH}) AS matches FROM mr m),
+inf AS (SELECT i.rid, (SELECT count(*) FROM mr m WHERE {MATCH}) AS matches FROM ir i)
+SELECT 'master' AS side, matches, count(*) AS rows FROM mf GROUP BY matches
+UNION ALL
+SELECT 'incoming' AS side, matches, count(*) AS rows FROM inf GROUP BY matches"""
+
+DISTINCT_MASTER_ROWS = f"""WITH {TYPED_TABLES}
+SELECT {_ALL}, count(*) AS copies FROM master GROUP BY ALL"""
+
+MASTER_PRICE_AMOUNTS = f"""WITH {TYPED_TABLES},
+a AS (SELECT record_source, artfacts_artist_id, lot, sale_date, estimate_price, realized_price,
+             CASE WHEN contains(estimate_price, 'US$')
+                  THEN regexp_extract_all(estimate_price, '[0-9][0-9,]*(?:\\.[0-9]+)?') END AS e,
+             CASE WHEN contains(realized_price, 'US$')
+                  THEN regexp_extract_all(realized_price, '[0-9][0-9,]*(?:\\.[0-9]+)?') END AS r
+      FROM master)
+SELECT record_source, artfacts_artist_id, lot, sale_date, estimate_price, realized_price,
+       TRY_CAST(replace(e[1], ',', '') AS DECIMAL(18,2)) AS estimate_low_usd,
+       TRY_CAST(replace(e[len(e)], ',', '') AS DECIMAL(18,2)) AS estimate_high_usd,
+       TRY_CAST(replace(r[1], ',', '') AS DECIMAL(18,2)) AS realized_usd
+FROM a"""
+
+_SIZE = "'^.*?([0-9]+(?:\\.[0-9]+)?) x ([0-9]+(?:\\.[0-9]+)?)(?: x ([0-9]+(?:\\.[0-9]+)?))?(cm|mm|m)$'"
+
+MASTER_SIZES_IN_CM = f"""WITH {TYPED_TABLES},
+s AS (SELECT converted_dimension, regexp_full_match(converted_dimension, {_SIZE}) AS ok,
+             regexp_extract(converted_dimension, {_SIZE}, 1) AS h, regexp_extract(converted_dimension, {_SIZE}, 2) AS w,
+             regexp_extract(converted_dimension, {_SIZE}, 3) AS d, regexp_extract(converted_dimension, {_SIZE}, 4) AS u
+      FROM master)
+SELECT converted_dimension,
+       CASE WHEN ok THEN CAST(CAST(h AS DECIMAL(28,6)) * CASE u WHEN 'mm' THEN 0.1 WHEN 'm' THEN 100 ELSE 1 END AS DOUBLE) END AS height_cm,
+       CASE WHEN ok THEN CAST(CAST(w AS DECIMAL(28,6)) * CASE u WHEN 'mm' THEN 0.1 WHEN 'm' THEN 100 ELSE 1 END AS DOUBLE) END AS width_cm,
+       CASE WHEN ok AND d <> '' THEN CAST(CAST(d AS DECIMAL(28,6)) * CASE u WHEN 'mm' THEN 0.1 WHEN 'm' THEN 100 ELSE 1 END AS DOUBLE) END AS depth_cm
+FROM s"""
+
+ARTIST_NAME_CONFLICTS = f"""WITH {TYPED_TABLES}
+SELECT artfacts_artist_id, list_sort(list_distinct(list(artfacts_artist_name))) AS names, count(*) AS rows
+FROM master WHERE artfacts_artist_id IS NOT NULL GROUP BY artfacts_artist_id
+HAVING count(DISTINCT artfacts_artist_name) >= 2"""
+
+HOUSE_SPELLING_GROUPS = f"""WITH {TYPED_TABLES},
+t AS (SELECT auction_sale_organization AS text FROM master WHERE auction_sale_organization IS NOT NULL
+      UNION ALL
+      SELECT auction_sale_organization FROM incoming WHERE auction_sale_organization IS NOT NULL)
+SELECT array_to_string(list_sort({_tok('text')}), ' ') AS tokens, list_sort(list_distinct(list(text))) AS variants,
+       count(*) AS rows
+FROM t GROUP BY 1 HAVING count(DISTINCT text) >= 2"""
+
+BATCH_SELF_MATCHES = f"""WITH {TYPED_TABLES},
+d AS (SELECT {_ALL}, org_t, title_t, count(*) AS copies FROM incoming GROUP BY ALL),
+r AS (SELECT m.*, (SELECT count(*) FROM incoming i WHERE {MATCH}) - 1 AS partners FROM d m)
+SELECT {_ALL}, copies, partners FROM r WHERE partners >= 1"""
+
+REPLACED_MASTER = f"""WITH {TYPED_TABLES}
+SELECT {_ALL} FROM master m WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE {MATCH})
+UNION ALL
+SELECT {MERGED_COLUMNS} FROM master m JOIN incoming i ON {MATCH}"""
+
+UPSERTED_MASTER_BY_YEAR = f"""WITH {TYPED_TABLES}, upserted AS ({_UPSERT_BODY})
+SELECT *, CAST(year(sale_date) AS INTEGER) AS sale_year FROM upserted"""
+
+MASTER_CHANGES = f"""WITH {TYPED_TABLES}, upserted AS ({_UPSERT_BODY}),
+t AS (SELECT {_ALL}, 1 AS a, 0 AS b FROM master UNION ALL SELECT {_ALL}, 0, 1 FROM upserted),
+c AS (SELECT {_ALL}, sum(a) AS a, sum(b) AS b FROM t GROUP BY ALL)
+SELECT {_ALL}, CASE WHEN b > a THEN 'added' ELSE 'removed' END AS change, abs(b - a) AS copies
+FROM c WHERE a <> b"""
+
+# ---------------------------------------------------------------- the topic
+
+TOPIC_ROWS = """SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM auction_messages"""
+
+PARTITION_SUMMARY = """SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset,
+       max("offset") AS last_offset, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys, count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM auction_messages GROUP BY topic, "partition\""""
+
+CONSUMER_LAG = """WITH p AS (
+  SELECT m.topic, m."partition", max(m."offset") + 1 AS end_offset,
+         count(*) FILTER (WHERE o.next_offset IS NULL OR m."offset" >= o.next_offset) AS pending
+  FROM auction_messages m LEFT JOIN ingest_offsets o ON m.topic = o.topic AND m."partition" = o."partition"
+  GROUP BY ALL)
+SELECT coalesce(p.topic, o.topic) AS topic, CAST(coalesce(p."partition", o."partition") AS INTEGER) AS "partition",
+       p.end_offset, o.next_offset, coalesce(p.pending, 0) AS pending
+FROM p FULL OUTER JOIN ingest_offsets o ON p.topic = o.topic AND p."partition" = o."partition\""""
+
+LATE_MESSAGES = """WITH w AS (
+  SELECT "partition", "offset", "timestamp",
+         max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_max
+  FROM auction_messages)
+SELECT "partition", "offset", "timestamp", previous_max,
+       epoch_us(previous_max) - epoch_us("timestamp") AS behind_us
+FROM w WHERE "timestamp" < previous_max"""
+
+def all_statements() -> dict[str, str]:
+    """Reference statements by job name."""
+    return {
+        "conform_schema": TYPED_BATCH,
+        "match_records": MATCHING_PAIRS,
+        "delete_matched": UNMATCHED_MASTER_ROWS,
+        "new_records": NEW_INCOMING_ROWS,
+        "merge_preferred_source": MERGED_DESCRIPTIVE_COLUMNS,
+        "merge_provenance": MERGED_PROVENANCE,
+        "merge_first_non_null": MERGED_EDITION,
+        "merge_keep_master": MASTER_KEYS_AND_CATEGORY,
+        "upsert_master": UPSERTED_MASTER,
+        "refresh_master_from_staging": UPSERTED_MASTER,
+        "append_records": UPSERTED_MASTER,
+        "export_master_with_markers": UPSERTED_MASTER_AS_TEXT,
+        "contains_all": FUZZY_TEST_ON_CANDIDATES,
+        "upsert_change_summary": UPSERT_COUNTS,
+        "match_source_pair_counts": PAIRS_BY_SOURCE,
+        "match_key_group_sizes": CANDIDATE_GROUP_SIZES,
+        "match_fanout_histogram": FANOUT_HISTOGRAM,
+        "dedupe_master_rows": DISTINCT_MASTER_ROWS,
+        "migrate_legacy_master": f"WITH {TYPED_TABLES} SELECT {_ALL} FROM master",
+        "numeric_price_bounds": MASTER_PRICE_AMOUNTS,
+        "dimensions_in_cm": MASTER_SIZES_IN_CM,
+        "artist_name_conflicts": ARTIST_NAME_CONFLICTS,
+        "organization_variants": HOUSE_SPELLING_GROUPS,
+        "incoming_self_matches": BATCH_SELF_MATCHES,
+        "master_snapshot_diff": MASTER_CHANGES,
+        "staging_replace": TYPED_BATCH,
+        "replace_matching": REPLACED_MASTER,
+        "write_master_by_sale_year": UPSERTED_MASTER_BY_YEAR,
+        "topic_scan": TOPIC_ROWS,
+        "partition_offset_summary": PARTITION_SUMMARY,
+        "consumer_lag_by_partition": CONSUMER_LAG,
+        "out_of_order_messages": LATE_MESSAGES,
+    }
