@@ -268,6 +268,234 @@ SELECT "partition", "offset", "timestamp", previous_max,
        epoch_us(previous_max) - epoch_us("timestamp") AS behind_us
 FROM w WHERE "timestamp" < previous_max"""
 
+# ---------------------------------------------------------------- the message pipeline
+
+_MUTUALART_KEYS = ["record_source", "artfacts_artist_id", "mutualart_artist_id", "artist_name", "artwork_title",
+                   "artwork_date_created", "artwork_medium", "artwork_size", "artwork_edition", "estimate_price",
+                   "realized_price", "lot", "auction_venue", "sale_date", "auction_sale"]
+_ARTSY_KEYS = ["record_source", "artfacts_artist_id", "artsy_artist_id", "artfacts_artist_name", "title",
+               "created_year", "medium", "dimension", "estimate_price", "realized_price", "lot_number",
+               "organization", "sale_date", "sale_title", "location"]
+_ALL_KEYS = sorted(set(_MUTUALART_KEYS) | set(_ARTSY_KEYS))
+
+
+def _f(key: str) -> str:
+    """The cleaned text of a payload key."""
+    return f"f_{key}"
+
+
+def _has_all(keys: list[str]) -> str:
+    return " AND ".join(f"list_contains(jkeys, '{k}')" for k in keys)
+
+
+_RAW = ", ".join(f"json_extract_string(jv, '$.\"{k}\"') AS r_{k}" for k in _ALL_KEYS)
+_CLEAN = ", ".join(f"CASE WHEN r_{k} IS NULL OR r_{k} = '' OR r_{k} = 'null' THEN NULL "
+                   f"ELSE replace(r_{k}, chr(10), '') END AS {_f(k)}" for k in _ALL_KEYS)
+
+# Kept messages with each known payload key's cleaned text; obj says whether the
+# value is a JSON object. Values that are not valid UTF-8 count as not JSON.
+PARSED_MESSAGES = f"""
+decoded AS (SELECT topic, "partition", "offset", "timestamp", try(decode(key)) AS k, try(decode(value)) AS v
+            FROM auction_messages),
+kept AS (SELECT * FROM decoded WHERE k IS NOT NULL AND NOT regexp_full_match(k, '[0-9]+')),
+parsed AS (SELECT *, coalesce(json_type(CASE WHEN json_valid(v) THEN v END) = 'OBJECT', false) AS obj FROM kept),
+objects AS (SELECT *, CASE WHEN obj THEN v END AS jv FROM parsed),
+raw AS (SELECT *, json_keys(jv) AS jkeys, {_RAW} FROM objects),
+cleaned AS (SELECT *, {_CLEAN} FROM raw)"""
+
+_MONTHS = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+
+
+def _date_of(part: str) -> str:
+    """One date text (trailing spaces ignored) in any accepted format, as a DATE or NULL."""
+    t = f"rtrim({part}, ' ')"
+    iso = "'[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\.[0-9]{1,3}Z'"
+    dmy = "'[0-9]{2} [A-Za-z]{3} [0-9]{4}'"
+    mdy = "'[A-Za-z]{3} [0-9]{2}, [0-9]{4}'"
+
+    def ymd(y: str, m: str, d: str) -> str:
+        return (f"CASE WHEN {y} <> '0000' THEN CAST(try_strptime({y} || '-' || {m} || '-' || {d}, '%Y-%m-%d') "
+                f"AS DATE) END")
+
+    def month(txt: str) -> str:
+        return f"lpad(CAST(list_position({_MONTHS}, lower({txt})) AS VARCHAR), 2, '0')"
+
+    return (f"(CASE WHEN regexp_full_match({t}, {iso}) THEN {ymd(f'substr({t}, 1, 4)', f'substr({t}, 6, 2)', f'substr({t}, 9, 2)')} "
+            f"WHEN regexp_full_match({t}, {dmy}) THEN {ymd(f'substr({t}, 8, 4)', month(f'substr({t}, 4, 3)'), f'substr({t}, 1, 2)')} "
+            f"WHEN regexp_full_match({t}, {mdy}) THEN {ymd(f'substr({t}, 9, 4)', month(f'substr({t}, 1, 3)'), f'substr({t}, 5, 2)')} "
+            f"END)")
+
+
+def _range(text: str) -> tuple[str, str]:
+    """(resolved date, rejected) of a sale-date or range text."""
+    parts = f"string_split({text}, ' - ')"
+    first = f"{parts}[1]"
+    second = f"(CASE WHEN len({parts}) >= 2 AND rtrim({parts}[2], ' ') <> '' THEN {parts}[2] END)"
+    ok = f"({_date_of(first)} IS NOT NULL AND ({second} IS NULL OR {_date_of(second)} IS NOT NULL))"
+    return (f"CASE WHEN {ok} THEN coalesce({_date_of(second)}, {_date_of(first)}) END",
+            f"({text} IS NOT NULL AND NOT {ok})")
+
+
+def _prices(text: str) -> str:
+    found = f"regexp_extract_all({text}, '[0-9]{{1,3}}(?:,[0-9]{{3}})*')"
+    return (f"CASE WHEN len({found}) > 0 THEN array_to_string(list_transform({found}, lambda x: 'US$' || x), ' - ') "
+            f"ELSE {text} END")
+
+
+def _lot(text: str) -> str:
+    return f"nullif(regexp_replace({text}, '[^0-9]', '', 'g'), '')"
+
+
+_MEAS = "'[0-9]+(?:[.,][0-9]+)?(?: *(?:x|×|by) *[0-9]+(?:[.,][0-9]+)?){1,2} *(?:cm|mm|m)\\b'"
+
+
+def _size(text: str) -> str:
+    found = f"regexp_extract_all({text}, {_MEAS})"
+    pieces = f"regexp_split_to_array({text}, {_MEAS})"
+    n = f"len({found})"
+    last = f"{found}[{n}]"
+    label = (f"CASE WHEN {n} = 1 THEN regexp_extract({pieces}[1], '^[^\\p{{L}}\\p{{N}}]*([A-Za-z'' .]*)', 1) "
+             f"ELSE regexp_extract({pieces}[{n}], '^([A-Za-z'' .]*)', 1) END")
+    nums = (f"array_to_string(list_transform(regexp_extract_all({last}, '[0-9]+(?:[.,][0-9]+)?'), "
+            f"lambda x: replace(x, ',', '.')), ' x ')")
+    unit = f"regexp_extract({last}, '(cm|mm|m)$', 1)"
+    return f"CASE WHEN {n} > 0 THEN trim({label} || {nums} || {unit}) END"
+
+
+_ROUTE = f"""CASE WHEN NOT obj THEN 'bad_json'
+     WHEN {_f('record_source')} IS NULL OR {_f('record_source')} NOT IN ('mutualart', 'artsy') THEN 'unknown_source'
+     WHEN ({_f('record_source')} = 'mutualart' AND NOT ({_has_all(_MUTUALART_KEYS)}))
+       OR ({_f('record_source')} = 'artsy' AND NOT ({_has_all(_ARTSY_KEYS)})) THEN 'missing_field'
+     WHEN NOT coalesce(regexp_full_match({_f('artfacts_artist_id')}, '-?[0-9]+'), false)
+       OR TRY_CAST({_f('artfacts_artist_id')} AS INTEGER) IS NULL THEN 'bad_artist_id'
+     WHEN {_range(_f('sale_date'))[1]} THEN 'bad_date'
+     ELSE {_f('record_source')} END"""
+
+
+def _vendor(m: str, a: str) -> str:
+    return f"CASE WHEN {_f('record_source')} = 'mutualart' THEN {m} ELSE {a} END"
+
+
+_CANONICAL = {
+    "record_source": _f("record_source"),
+    "artfacts_artist_id": f"TRY_CAST({_f('artfacts_artist_id')} AS INTEGER)",
+    "source_artist_id": _vendor(_f("mutualart_artist_id"), _f("artsy_artist_id")),
+    "artfacts_artist_name": _vendor(_f("artist_name"), _f("artfacts_artist_name")),
+    "title": _vendor(_f("artwork_title"), _f("title")),
+    "artwork_created_date": _vendor(_f("artwork_date_created"), _f("created_year")),
+    "medium": _vendor(_f("artwork_medium"), _f("medium")),
+    "dimension": _vendor(_f("artwork_size"), _f("dimension")),
+    "edition": _vendor(_f("artwork_edition"), "NULL"),
+    "estimate_price": _vendor(_prices(_f("estimate_price")), _f("estimate_price")),
+    "realized_price": _vendor(_prices(_f("realized_price")), _f("realized_price")),
+    "lot": _vendor(_lot(_f("lot")), _lot(_f("lot_number"))),
+    "auction_sale_organization": _vendor(_f("auction_venue"), _f("organization")),
+    "sale_date": _range(_f("sale_date"))[0],
+    "category": "CAST(NULL AS VARCHAR)",
+    "auction_sale_title": _vendor(_f("auction_sale"), _f("sale_title")),
+    "location": _vendor("CAST(NULL AS VARCHAR)", _f("location")),
+    "converted_dimension": _vendor(_size(_f("artwork_size")), _size(_f("dimension"))),
+}
+_CANONICAL_SELECT = ", ".join(f"{expr} AS {c}" for c, expr in _CANONICAL.items())
+
+ROUTED_MESSAGES = f"""{PARSED_MESSAGES},
+routed AS (SELECT *, {_ROUTE} AS route FROM cleaned),
+vendor AS (SELECT * FROM cleaned WHERE obj AND {_f('record_source')} IN ('mutualart', 'artsy')),
+mapped AS (SELECT "partition", "offset", "timestamp", topic, {_CANONICAL_SELECT}
+           FROM routed WHERE route IN ('mutualart', 'artsy'))"""
+
+MESSAGE_ROUTES = f"""WITH {ROUTED_MESSAGES} SELECT "partition", "offset", route FROM routed"""
+
+VENDOR_PRICES_AS_US = f"""WITH {ROUTED_MESSAGES}
+SELECT "partition", "offset", {_prices(_f('estimate_price'))} AS estimate_price,
+       {_prices(_f('realized_price'))} AS realized_price FROM vendor"""
+
+VENDOR_LOT_DIGITS = f"""WITH {ROUTED_MESSAGES}
+SELECT "partition", "offset", {_vendor(_lot(_f('lot')), _lot(_f('lot_number')))} AS lot FROM vendor"""
+
+VENDOR_SINGLE_DATES = f"""WITH {ROUTED_MESSAGES}
+SELECT "partition", "offset", {_date_of(_f('sale_date'))} AS sale_date,
+       ({_f('sale_date')} IS NOT NULL AND {_date_of(_f('sale_date'))} IS NULL) AS rejected FROM vendor"""
+
+VENDOR_RESOLVED_DATES = f"""WITH {ROUTED_MESSAGES}
+SELECT "partition", "offset", {_range(_f('sale_date'))[0]} AS sale_date, {_range(_f('sale_date'))[1]} AS rejected
+FROM vendor"""
+
+VENDOR_METRIC_SIZES = f"""WITH {ROUTED_MESSAGES}
+SELECT "partition", "offset", {_vendor(_size(_f('artwork_size')), _size(_f('dimension')))} AS converted_dimension
+FROM vendor"""
+
+MAPPED_MUTUALART = f"""WITH {ROUTED_MESSAGES} SELECT {_ALL} FROM mapped WHERE record_source = 'mutualart'"""
+MAPPED_ARTSY = f"""WITH {ROUTED_MESSAGES} SELECT {_ALL} FROM mapped WHERE record_source = 'artsy'"""
+MAPPED_BATCH = f"""WITH {ROUTED_MESSAGES} SELECT {_ALL} FROM mapped"""
+MAPPED_BATCH_WITH_POSITIONS = f"""WITH {ROUTED_MESSAGES} SELECT "partition", "offset", {_ALL} FROM mapped"""
+
+RESUMED_SLICE = f"""WITH {ROUTED_MESSAGES}
+SELECT m."partition", m."offset", {', '.join('m.' + c for c in _ALL.split(', '))}
+FROM mapped m LEFT JOIN ingest_offsets o ON m.topic = o.topic AND m."partition" = o."partition"
+WHERE o.next_offset IS NULL OR m."offset" >= o.next_offset"""
+
+FIELD_COVERAGE = f"""WITH {ROUTED_MESSAGES},
+fields AS (SELECT 'mutualart' AS record_source, unnest({_MUTUALART_KEYS}) AS field
+           UNION ALL SELECT 'artsy', unnest({_ARTSY_KEYS})),
+cells AS (SELECT v.{_f('record_source')} AS record_source, f.field,
+                 list_contains(v.jkeys, f.field) AS present,
+                 CASE {' '.join(f"WHEN f.field = '{k}' THEN v.{_f(k)}" for k in _ALL_KEYS)} END AS val
+          FROM vendor v JOIN fields f ON v.{_f('record_source')} = f.record_source)
+SELECT record_source, field, count(*) AS messages, count(*) FILTER (WHERE NOT present) AS absent,
+       count(*) FILTER (WHERE present AND val IS NULL) AS missing,
+       count(*) FILTER (WHERE present AND val IS NOT NULL) AS filled
+FROM cells GROUP BY ALL"""
+
+_BATCH_AS_INCOMING = f"""{ROUTED_MESSAGES},
+master AS ({_with_tokens(_typed('merged_auction_record'))}),
+incoming AS ({_with_tokens(f'SELECT {_ALL} FROM mapped')})"""
+
+FEED_UPSERTED_MASTER = f"WITH {_BATCH_AS_INCOMING} {_UPSERT_BODY}"
+
+STAGE_COUNTS = f"""WITH {_BATCH_AS_INCOMING},
+pairs AS (SELECT m.rid AS mid, i.rid AS iid
+          FROM (SELECT *, row_number() OVER () AS rid FROM master) m
+          JOIN (SELECT *, row_number() OVER () AS rid FROM incoming) i ON {MATCH}),
+n AS (SELECT (SELECT count(*) FROM master) AS mb, (SELECT count(*) FROM incoming) AS inc,
+             (SELECT count(DISTINCT mid) FROM pairs) AS mm, (SELECT count(DISTINCT iid) FROM pairs) AS mi,
+             (SELECT count(*) FROM pairs) AS pairs),
+stages AS (
+  SELECT 'messages' AS stage, (SELECT count(*) FROM auction_messages) AS rows
+  UNION ALL SELECT 'key_dropped', (SELECT count(*) FROM auction_messages) - (SELECT count(*) FROM kept)
+  UNION ALL SELECT s, (SELECT count(*) FROM routed WHERE route = s)
+            FROM (VALUES ('bad_json'), ('unknown_source'), ('missing_field'), ('bad_artist_id'), ('bad_date')) t(s)
+  UNION ALL SELECT 'accepted_mutualart', (SELECT count(*) FROM routed WHERE route = 'mutualart')
+  UNION ALL SELECT 'accepted_artsy', (SELECT count(*) FROM routed WHERE route = 'artsy')
+  UNION ALL SELECT 'master_before', mb FROM n
+  UNION ALL SELECT 'matched_pairs', pairs FROM n
+  UNION ALL SELECT 'untouched_master', mb - mm FROM n
+  UNION ALL SELECT 'new_records', inc - mi FROM n
+  UNION ALL SELECT 'master_after', mb - mm + pairs + inc - mi FROM n)
+SELECT stage, rows FROM stages"""
+
+_KEYED = f"""mk AS (SELECT *, array_to_string(list_sort({_tok('auction_sale_organization')}), ' ') AS ok,
+                     array_to_string(list_sort({_tok('auction_sale_title')}), ' ') AS tk FROM mapped),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY artfacts_artist_id, lot, sale_date, ok, tk
+                                        ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn FROM mk)"""
+
+LATEST_PER_MATCH_KEY = f"""WITH {ROUTED_MESSAGES}, {_KEYED}
+SELECT "partition", "offset", "timestamp", {_ALL} FROM ranked WHERE rn = 1"""
+
+REPLAY_SAFE_MASTER = f"""WITH {ROUTED_MESSAGES}, {_KEYED},
+master AS ({_with_tokens(f"SELECT *, row_number() OVER () AS rid FROM ({_typed('merged_auction_record')})")}),
+incoming AS ({_with_tokens('SELECT * FROM ranked WHERE rn = 1')}),
+pairs AS (SELECT m.rid, i.* , row_number() OVER (PARTITION BY m.rid
+                 ORDER BY i."timestamp" DESC, i."partition" DESC, i."offset" DESC) AS pick
+          FROM master m JOIN incoming i ON {MATCH}),
+best AS (SELECT * FROM pairs WHERE pick = 1)
+SELECT {_ALL} FROM master m WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE {MATCH})
+UNION ALL
+SELECT {MERGED_COLUMNS} FROM master m JOIN best i ON m.rid = i.rid
+UNION ALL
+SELECT {_ALL} FROM incoming i WHERE NOT EXISTS (SELECT 1 FROM master m WHERE {MATCH})"""
+
+
 def all_statements() -> dict[str, str]:
     """Reference statements by job name."""
     return {
@@ -303,4 +531,21 @@ def all_statements() -> dict[str, str]:
         "partition_offset_summary": PARTITION_SUMMARY,
         "consumer_lag_by_partition": CONSUMER_LAG,
         "out_of_order_messages": LATE_MESSAGES,
+        "route_sources": MESSAGE_ROUTES,
+        "normalize_prices": VENDOR_PRICES_AS_US,
+        "normalize_lots": VENDOR_LOT_DIGITS,
+        "parse_sale_dates": VENDOR_SINGLE_DATES,
+        "resolve_date_ranges": VENDOR_RESOLVED_DATES,
+        "extract_dimensions": VENDOR_METRIC_SIZES,
+        "map_mutualart": MAPPED_MUTUALART,
+        "map_artsy": MAPPED_ARTSY,
+        "union_records": MAPPED_BATCH,
+        "ingest_feed_to_staging": MAPPED_BATCH,
+        "stream_feed_to_staging": MAPPED_BATCH_WITH_POSITIONS,
+        "resume_ingest_from_offsets": RESUMED_SLICE,
+        "vendor_field_coverage": FIELD_COVERAGE,
+        "ingest_feed_to_master": FEED_UPSERTED_MASTER,
+        "ingest_stage_counts": STAGE_COUNTS,
+        "latest_message_per_match_key": LATEST_PER_MATCH_KEY,
+        "replay_safe_ingest": REPLAY_SAFE_MASTER,
     }
