@@ -18,56 +18,35 @@ from pyspark.sql import functions as F
 
 from gavel.functions.text import _col
 
-ISO_TIMESTAMP = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{1,3}Z\z"
-DAY_MONTH_YEAR = r"\A([0-9]{2}) ([A-Za-z]{3}) ([0-9]{4})\z"
-MONTH_DAY_YEAR = r"\A([A-Za-z]{3}) ([0-9]{2}), ([0-9]{4})\z"
-ISO_DATE = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
-
-# English month abbreviations, January to December.
-MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+# Whole-text patterns of the three formats; the year 0000 does not exist.
+ISO_TIMESTAMP = r"\A(?!0000)([0-9]{4})-([0-9]{2})-([0-9]{2})T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{1,3}Z\z"
+DAY_MONTH_YEAR = r"\A([0-9]{2}) ([A-Za-z]{3}) (?!0000)([0-9]{4})\z"
+MONTH_DAY_YEAR = r"\A([A-Za-z]{3}) ([0-9]{2}), (?!0000)([0-9]{4})\z"
+ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 RANGE_SEPARATOR = " - "
 
 
-def _month_number() -> Column:
-    pairs = []
-    for i, name in enumerate(MONTH_ABBREVIATIONS, start=1):
-        pairs += [F.lit(name), F.lit(f"{i:02d}")]
-    return F.create_map(*pairs)
-
-
-def _ymd_to_date(y: Column, m: Column, d: Column) -> Column:
-    """A date from year, month and day texts; NULL unless it is a real calendar date."""
-    text = F.concat_ws("-", y, m, d)
-    return F.when(y != F.lit("0000"), F.try_to_date(text, "yyyy-MM-dd"))
-
-
 def iso_date(c: str | Column) -> Column:
     """A ``yyyy-MM-dd`` text as a date; NULL unless the whole text is a real date."""
     c = _col(c)
-    ok = c.rlike(ISO_DATE)
-    return F.when(ok, _ymd_to_date(
-        F.regexp_extract(c, ISO_DATE, 1), F.regexp_extract(c, ISO_DATE, 2), F.regexp_extract(c, ISO_DATE, 3)))
+    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def parse_sale_date(c: str | Column) -> Column:
-    """Parse one sale-date text in any accepted format; NULL when it does not parse."""
+    """Parse one sale-date text in any accepted format; NULL when it does not parse.
+
+    Each format is recognised by its whole-text pattern, rewritten to a
+    year-month-day text and parsed by Spark, which rejects impossible dates and
+    reads English month abbreviations in any letter case.
+    """
     t = F.rtrim(_col(c))
-    months = _month_number()
-    iso = _ymd_to_date(
-        F.regexp_extract(t, ISO_TIMESTAMP, 1), F.regexp_extract(t, ISO_TIMESTAMP, 2),
-        F.regexp_extract(t, ISO_TIMESTAMP, 3))
-    dmy = _ymd_to_date(
-        F.regexp_extract(t, DAY_MONTH_YEAR, 3),
-        F.element_at(months, F.lower(F.regexp_extract(t, DAY_MONTH_YEAR, 2))),
-        F.regexp_extract(t, DAY_MONTH_YEAR, 1))
-    mdy = _ymd_to_date(
-        F.regexp_extract(t, MONTH_DAY_YEAR, 3),
-        F.element_at(months, F.lower(F.regexp_extract(t, MONTH_DAY_YEAR, 1))),
-        F.regexp_extract(t, MONTH_DAY_YEAR, 2))
-    return (F.when(t.rlike(ISO_TIMESTAMP), iso)
-            .when(t.rlike(DAY_MONTH_YEAR), dmy)
-            .when(t.rlike(MONTH_DAY_YEAR), mdy))
+    return (F.when(t.rlike(ISO_TIMESTAMP),
+                   F.try_to_date(F.regexp_replace(t, ISO_TIMESTAMP, "$1-$2-$3"), "yyyy-MM-dd"))
+            .when(t.rlike(DAY_MONTH_YEAR),
+                  F.try_to_date(F.regexp_replace(t, DAY_MONTH_YEAR, "$3-$2-$1"), "yyyy-MMM-dd"))
+            .when(t.rlike(MONTH_DAY_YEAR),
+                  F.try_to_date(F.regexp_replace(t, MONTH_DAY_YEAR, "$3-$1-$2"), "yyyy-MMM-dd")))
 
 
 def sale_date_rejected(c: str | Column) -> Column:
@@ -76,17 +55,38 @@ def sale_date_rejected(c: str | Column) -> Column:
     return c.isNotNull() & parse_sale_date(c).isNull()
 
 
-def _range_parts(c: Column) -> tuple[Column, Column]:
-    parts = F.split(c, RANGE_SEPARATOR, -1)
+def range_parts(c: str | Column) -> tuple[Column, Column]:
+    """The start text and the end text (NULL when absent or blank) of a sale-date range."""
+    parts = F.split(_col(c), RANGE_SEPARATOR, -1)
     first = F.get(parts, 0)
     second = F.get(parts, 1)
     second = F.when(second.isNull() | (F.rtrim(second) == F.lit("")), F.lit(None)).otherwise(second)
     return first, second
 
 
-def _range_ok(c: Column) -> Column:
-    first, second = _range_parts(c)
-    return parse_sale_date(first).isNotNull() & (second.isNull() | parse_sale_date(second).isNotNull())
+def range_date_parts(c: str | Column) -> Column:
+    """A struct of the parsed start (``start``), parsed end (``end``) and whether an end is given.
+
+    Each part is parsed once here; ``resolve_parts`` and ``parts_rejected``
+    derive the result and the reject flag from the struct.
+    """
+    first, second = range_parts(c)
+    return F.struct(parse_sale_date(first).alias("start"), parse_sale_date(second).alias("end"),
+                    second.isNotNull().alias("has_end"))
+
+
+def _parts_ok(parts: Column) -> Column:
+    return parts["start"].isNotNull() & (~parts["has_end"] | parts["end"].isNotNull())
+
+
+def resolve_parts(parts: Column) -> Column:
+    """The resolved sale date of a ``range_date_parts`` struct."""
+    return F.when(_parts_ok(parts), F.coalesce(parts["end"], parts["start"]))
+
+
+def parts_rejected(text: Column, parts: Column) -> Column:
+    """Whether a present sale-date text fails, given its ``range_date_parts`` struct."""
+    return text.isNotNull() & ~_parts_ok(parts)
 
 
 def resolve_sale_date(c: str | Column) -> Column:
@@ -96,12 +96,10 @@ def resolve_sale_date(c: str | Column) -> Column:
     blank second part counts as absent. Every used part must parse, the start
     too, even though the end is what is returned. NULL when anything fails.
     """
-    c = _col(c)
-    first, second = _range_parts(c)
-    return F.when(_range_ok(c), F.coalesce(parse_sale_date(second), parse_sale_date(first)))
+    return resolve_parts(range_date_parts(c))
 
 
 def sale_date_range_rejected(c: str | Column) -> Column:
     """True when a sale-date text is present but a used part of it does not parse."""
     c = _col(c)
-    return c.isNotNull() & ~_range_ok(c)
+    return parts_rejected(c, range_date_parts(c))

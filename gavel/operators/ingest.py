@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavel.functions.dates import resolve_sale_date, sale_date_range_rejected
+from gavel.functions.dates import parts_rejected, range_date_parts, resolve_parts
 from gavel.functions.dimensions import extract_dimensions
 from gavel.functions.lots import normalize_lots
 from gavel.functions.payload import artist_id, clean_values, decode_utf8, is_numeric_key, parse_payload
@@ -50,14 +50,21 @@ def filter_keys(messages: DataFrame) -> DataFrame:
     return d.where(keep_message(F.col("key")))
 
 
-def parse_messages(kept: DataFrame) -> DataFrame:
-    """Add ``payload`` (the parsed JSON object, NULL if not one) and ``cleaned`` (its cleaned values).
+def computed_once(df: DataFrame, column: Column, name: str) -> DataFrame:
+    """Add a column that is evaluated exactly once per row.
 
-    The JSON is parsed once per message: the parse sits under a generator, so
-    later filters on parsed fields cannot copy it into their own conditions.
+    The value is produced by a one-element generator. The optimizer neither
+    merges a generator into the projections above it nor pushes filters on its
+    output below it, so later projections and filters that refer to the column
+    read it instead of repeating its (expensive) expression.
     """
-    parsed = kept.select("*", F.explode(F.array(parse_payload("value"))).alias("payload"))
-    return parsed.withColumn("cleaned", clean_values("payload"))
+    return df.select("*", F.explode(F.array(column)).alias(name))
+
+
+def parse_messages(kept: DataFrame) -> DataFrame:
+    """Add ``payload`` (the parsed JSON object, NULL if not one) and ``cleaned`` (its cleaned values)."""
+    parsed = computed_once(kept, parse_payload("value"), "payload")
+    return computed_once(parsed, clean_values("payload"), "cleaned")
 
 
 def _field(name: str) -> Column:
@@ -72,6 +79,10 @@ def _has_all_keys(vendor: str) -> Column:
     return out
 
 
+# The payload key every vendor takes its sale date from.
+SALE_DATE_KEY = "sale_date"
+
+
 def route_column() -> Column:
     """The vendor name of a parsed message, or the first reject reason that applies.
 
@@ -88,13 +99,17 @@ def route_column() -> Column:
             .when(source.isNull() | ~source.isin(*VENDORS), F.lit("unknown_source"))
             .when(missing, F.lit("missing_field"))
             .when(artist_id(_field("artfacts_artist_id")).isNull(), F.lit("bad_artist_id"))
-            .when(sale_date_range_rejected(_field("sale_date")), F.lit("bad_date"))
+            .when(parts_rejected(_field(SALE_DATE_KEY), F.col("_date_parts")), F.lit("bad_date"))
             .otherwise(source))
 
 
 def route_sources(parsed: DataFrame) -> DataFrame:
-    """Add ``route``: the vendor mapping to apply, or the reject reason."""
-    return parsed.withColumn("route", route_column())
+    """Add ``route``: the vendor mapping to apply, or the reject reason.
+
+    The sale date is parsed once here (``_date_parts``) and reused by the mapping.
+    """
+    dated = computed_once(parsed, range_date_parts(_field(SALE_DATE_KEY)), "_date_parts")
+    return computed_once(dated, route_column(), "route")
 
 
 def routed_messages(messages: DataFrame) -> DataFrame:
@@ -106,7 +121,7 @@ _CLEANING = {
     None: lambda c: c,
     "prices": normalize_prices,
     "lot": normalize_lots,
-    "date": resolve_sale_date,
+    "date": lambda _c: resolve_parts(F.col("_date_parts")),
     "size": extract_dimensions,
     "int": artist_id,
 }

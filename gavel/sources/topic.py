@@ -17,10 +17,19 @@ from gavel.functions.payload import decode_utf8
 from gavel.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 
 
-def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet dump of a topic, with the message-source columns and types."""
+def read_topic_dump(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """A Parquet dump of a topic, with the message-source columns and types.
+
+    Parsing and cleaning messages is CPU-bound, so a dump that splits into fewer
+    input partitions than ``min_partitions`` (default: the cluster's default
+    parallelism) is spread round-robin first; a large dump is read as it splits.
+    """
     df = spark.read.parquet(path)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields])
+    df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields])
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        df = df.repartition(wanted)
+    return df
 
 
 def read_kafka_topic(
@@ -29,11 +38,13 @@ def read_kafka_topic(
     topic: str,
     starting_offsets: dict[int, int] | None = None,
     options: dict[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """A whole Kafka topic as a bounded table, from the earliest (or given) offsets to the latest.
 
     ``starting_offsets`` maps partitions to the first offset to read; partitions
     left out start at their earliest offset. No consumer offsets are committed.
+    Topic partitions are split into at least ``min_partitions`` Spark partitions.
     Needs the Spark Kafka connector on the classpath.
     """
     if starting_offsets:
@@ -45,7 +56,8 @@ def read_kafka_topic(
               .option("subscribe", topic)
               .option("startingOffsets", start)
               .option("endingOffsets", "latest")
-              .option("failOnDataLoss", "true"))
+              .option("failOnDataLoss", "true")
+              .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism)))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select(*MESSAGE_COLUMNS)
