@@ -72,11 +72,8 @@ def _field(name: str) -> Column:
 
 
 def _has_all_keys(vendor: str) -> Column:
-    present = [F.map_contains_key("payload", F.lit(k)) for k in VENDOR_REQUIRED_KEYS[vendor]]
-    out = present[0]
-    for p in present[1:]:
-        out = out & p
-    return out
+    required = F.array(*[F.lit(k) for k in VENDOR_REQUIRED_KEYS[vendor]])
+    return F.size(F.array_except(required, F.map_keys("payload"))) == 0
 
 
 # The payload key every vendor takes its sale date from.

@@ -123,46 +123,46 @@ class Matcher:
     def incoming_rows(self) -> DataFrame:
         return with_signature(self.incoming, "ir")
 
+    def _sig_pairs_keyed(self, sig_pairs: DataFrame | None = None) -> DataFrame:
+        """Signature pairs as master keys (``sm_*``) and the incoming signature (``si_*``).
+
+        Every row-level join reads this same projection, so its exchanges can be
+        shared between the joins of one plan.
+        """
+        sp = sig_pairs if sig_pairs is not None else self.sig_pairs
+        return sp.select(
+            *[F.col(f"m_{p}").alias(f"sm_{p}") for p in SIGNATURE_PARTS],
+            F.col("m_artist").alias("si_artist"), F.col("m_lot").alias("si_lot"), F.col("m_date").alias("si_date"),
+            F.col("i_org").alias("si_org"), F.col("i_title").alias("si_title"))
+
     def pairs(self, sig_pairs: DataFrame | None = None) -> DataFrame:
         """One row per matching (master row, incoming row) pair: structs ``m`` and ``i``.
 
         Copies multiply: a master row present a times and an incoming row present
         b times give a*b pairs. ``sig_pairs`` restricts the pairs to a subset of
-        this matcher's signature pairs.
+        this matcher's signature pairs. (The incoming signature shares the
+        master's artist, lot and date.)
         """
-        mr = self.master_rows().select(F.struct(*CANONICAL_COLUMNS).alias("m"),
-                                       *[F.col(f"mr_{p}") for p in SIGNATURE_PARTS])
-        ir = self.incoming_rows().select(F.struct(*CANONICAL_COLUMNS).alias("i"),
-                                         *[F.col(f"ir_{p}") for p in SIGNATURE_PARTS])
-        sp = (sig_pairs if sig_pairs is not None else self.sig_pairs).select(
-            *[F.col(f"m_{p}").alias(f"sm_{p}") for p in SIGNATURE_PARTS],
-            *[F.col(f"i_{p}").alias(f"si_{p}") for p in ["org", "title"]],
-        )
-        with_master = mr.join(sp, signature_equal("mr", "sm"), "inner")
-        # The incoming signature shares the master's artist, lot and date.
-        with_master = with_master.select(
-            "m", F.col("sm_artist").alias("si_artist"), F.col("sm_lot").alias("si_lot"),
-            F.col("sm_date").alias("si_date"), "si_org", "si_title")
-        return with_master.join(ir, signature_equal("si", "ir"), "inner").select("m", "i")
+        sp = self._sig_pairs_keyed(sig_pairs)
+        with_master = self.master_rows().join(sp, signature_equal("mr", "sm"), "inner")
+        with_master = with_master.select(F.struct(*CANONICAL_COLUMNS).alias("m"),
+                                         *[F.col(f"si_{p}") for p in SIGNATURE_PARTS])
+        both = with_master.join(self.incoming_rows(), signature_equal("si", "ir"), "inner")
+        return both.select("m", F.struct(*[both[c] for c in CANONICAL_COLUMNS]).alias("i"))
 
     def unmatched_master(self) -> DataFrame:
         """Master rows that no incoming row matches (they survive a run unchanged)."""
-        matched = _renamed(self.sig_pairs, "m", "sm")
-        return (self.master_rows().join(matched, signature_equal("mr", "sm"), "left_anti")
+        return (self.master_rows().join(self._sig_pairs_keyed(), signature_equal("mr", "sm"), "left_anti")
                 .select(*CANONICAL_COLUMNS))
 
     def matched_master(self) -> DataFrame:
         """Master rows that some incoming row matches."""
-        matched = _renamed(self.sig_pairs, "m", "sm")
-        return (self.master_rows().join(matched, signature_equal("mr", "sm"), "left_semi")
+        return (self.master_rows().join(self._sig_pairs_keyed(), signature_equal("mr", "sm"), "left_semi")
                 .select(*CANONICAL_COLUMNS))
 
     def new_incoming(self) -> DataFrame:
         """Incoming rows that match no master row; they are inserted as new records."""
-        sp = self.sig_pairs.select(
-            F.col("m_artist").alias("si_artist"), F.col("m_lot").alias("si_lot"),
-            F.col("m_date").alias("si_date"), F.col("i_org").alias("si_org"), F.col("i_title").alias("si_title"))
-        return (self.incoming_rows().join(sp, signature_equal("ir", "si"), "left_anti")
+        return (self.incoming_rows().join(self._sig_pairs_keyed(), signature_equal("ir", "si"), "left_anti")
                 .select(*CANONICAL_COLUMNS))
 
 

@@ -478,34 +478,35 @@ def replay_safe_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t["master"].read()
 
 
+STAGES = ["messages", "key_dropped", "bad_json", "unknown_source", "missing_field", "bad_artist_id", "bad_date",
+          "accepted_mutualart", "accepted_artsy", "master_before", "matched_pairs", "untouched_master",
+          "new_records", "master_after"]
+
+
 def ingest_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts at every stage of one run, from messages to the new master."""
-    messages = messages_of(spark, tables_dir)
-    decoded = ingest.decoded_messages(messages)
-    routed = ingest.route_sources(ingest.parse_messages(decoded.where(ingest.keep_message(F.col("key")))))
-    stages = ["key_dropped", "bad_json", "unknown_source", "missing_field", "bad_artist_id", "bad_date",
-              "accepted_mutualart", "accepted_artsy"]
-    route_counts = routed.groupBy(
-        F.when(F.col("route").isin(*VENDORS), F.concat(F.lit("accepted_"), F.col("route")))
-        .otherwise(F.col("route")).alias("stage")).agg(F.count(F.lit(1)).alias("rows"))
-    dropped = decoded.where(~ingest.keep_message(F.col("key"))).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("key_dropped").alias("stage"), "rows")
-    master = master_of(spark, tables_dir)
-    batch = ingest.map_records(routed)
-    summary = reports.upsert_change_summary(master, batch)
-    upsert_stages = summary.select(F.explode(F.array(
-        *[F.struct(F.lit(n).alias("stage"), F.col(c).alias("rows")) for n, c in [
-            ("master_before", "master_before"), ("matched_pairs", "matched_pairs"),
-            ("untouched_master", "untouched_master"), ("new_records", "new_records"),
-            ("master_after", "master_after")]])).alias("s")).select("s.stage", "s.rows")
-    total = messages.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("messages").alias("stage"), "rows")
-    counted = total.unionByName(dropped).unionByName(route_counts).unionByName(upsert_stages)
-    every = ["messages", *stages, "master_before", "matched_pairs", "untouched_master", "new_records", "master_after"]
-    wide = counted.groupBy().pivot("stage", every).agg(F.sum("rows"))
-    return wide.select(F.explode(F.array(
-        *[F.struct(F.lit(s).alias("stage"), F.coalesce(F.col(s), F.lit(0)).cast("long").alias("rows"))
-          for s in every])).alias("s")).select("s.stage", "s.rows")
+    """Row counts at every stage of one run, from messages to the new master.
 
+    The feed is parsed and routed once (kept in memory while counted); the
+    upsert counts come from signature pairs, without building row pairs.
+    """
+    from pyspark import StorageLevel
+
+    messages = messages_of(spark, tables_dir)
+    routed = ingest.routed_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {r["route"]: r["n"] for r in routed.groupBy("route").agg(F.count(F.lit(1)).alias("n")).collect()}
+        total = messages.select("offset").count()
+        summary = reports.upsert_change_summary(master_of(spark, tables_dir), ingest.map_records(routed)).first()
+    finally:
+        routed.unpersist()
+    kept = sum(counts.values())
+    values = {"messages": total, "key_dropped": total - kept,
+              **{r: counts.get(r, 0) for r in ["bad_json", "unknown_source", "missing_field", "bad_artist_id",
+                                                "bad_date"]},
+              "accepted_mutualart": counts.get("mutualart", 0), "accepted_artsy": counts.get("artsy", 0),
+              **{k: summary[k] for k in ["master_before", "matched_pairs", "untouched_master", "new_records",
+                                         "master_after"]}}
+    return spark.createDataFrame([(s_, int(values[s_])) for s_ in STAGES], "stage string, rows bigint")
 
 def stream_feed_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the topic as a stream until everything present is processed; read the staged rows back.
