@@ -27,7 +27,8 @@ from gavel.plans import pipeline
 from gavel.schema import CANONICAL_COLUMNS, VENDORS
 from gavel.session import work_dir
 from gavel.sources.snapshots import SnapshotTable
-from gavel.sources.tables import conform_schema, export_with_markers, read_legacy_table
+from gavel.sources import tables as record_tables
+from gavel.sources.tables import export_with_markers, read_legacy_table
 from gavel.sources.topic import decode_messages as decode_message_columns
 from gavel.sources.topic import read_topic_dump
 from gavel.sources.warehouse import warehouse_query_scan as run_warehouse_query
@@ -204,9 +205,9 @@ def message_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- master and batch
 
-def conform_staged_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staged batch typed: canonical names, order, types and real NULLs."""
-    return conform_schema(spark.read.parquet(table_path(tables_dir, "incoming_auction_record")))
+    return record_tables.conform_schema(spark.read.parquet(table_path(tables_dir, "incoming_auction_record")))
 
 
 def numeric_price_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
