@@ -516,6 +516,7 @@ def stream_feed_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     offset go to a staging folder and rejects to a reject folder, exactly once.
     """
     root = work_dir(spark, "stream")
-    stream = read_message_files_stream(spark, tables_dir, file_glob="auction_messages.parquet")
+    stream = read_message_files_stream(spark, tables_dir, file_glob="auction_messages.parquet",
+                                       spread_to=spark.sparkContext.defaultParallelism)
     run_staging_stream(stream, f"{root}/staging", f"{root}/rejects", f"{root}/checkpoints")
     return spark.read.parquet(f"{root}/staging")
