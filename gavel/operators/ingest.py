@@ -175,6 +175,33 @@ def union_records(*mapped: DataFrame) -> DataFrame:
     return out
 
 
+def outcomes(routed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One slim row per kept message holding everything both outputs of a run need.
+
+    Accepted messages carry their canonical columns, rejected ones their decoded
+    key and value; the parsed maps are dropped. A run keeps this projection in
+    memory while it writes the staged batch and the rejects, instead of the
+    parsed messages.
+    """
+    accepted = F.col("route").isin(*VENDORS)
+    return routed.select(
+        *(keep or []), F.col("partition").alias("_partition"), F.col("offset").alias("_offset"), "route",
+        F.when(~accepted, F.col("key")).alias("_key"), F.when(~accepted, F.col("value")).alias("_value"),
+        *canonical_columns())
+
+
+def accepted_of(outcome: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The canonical rows of accepted messages from ``outcomes``."""
+    return outcome.where(F.col("route").isin(*VENDORS)).select(*(keep or []), *CANONICAL_COLUMNS)
+
+
+def rejected_of(outcome: DataFrame) -> DataFrame:
+    """The reject rows (partition, offset, key, value, reason) from ``outcomes``."""
+    return outcome.where(~F.col("route").isin(*VENDORS)).select(
+        F.col("_partition").alias("partition"), F.col("_offset").alias("offset"),
+        F.col("_key").alias("key"), F.col("_value").alias("value"), F.col("route").alias("reason"))
+
+
 def rejected_messages(routed: DataFrame) -> DataFrame:
     """Kept messages with a reject reason: partition, offset, key, value (as text), reason."""
     return (routed.where(~F.col("route").isin(*VENDORS))

@@ -493,13 +493,13 @@ def ingest_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark import StorageLevel
 
     messages = messages_of(spark, tables_dir)
-    routed = ingest.routed_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    outcome = ingest.outcomes(ingest.routed_messages(messages)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = {r["route"]: r["n"] for r in routed.groupBy("route").agg(F.count(F.lit(1)).alias("n")).collect()}
+        counts = {r["route"]: r["n"] for r in outcome.groupBy("route").agg(F.count(F.lit(1)).alias("n")).collect()}
         total = messages.select("offset").count()
-        summary = reports.upsert_change_summary(master_of(spark, tables_dir), ingest.map_records(routed)).first()
+        summary = reports.upsert_change_summary(master_of(spark, tables_dir), ingest.accepted_of(outcome)).first()
     finally:
-        routed.unpersist()
+        outcome.unpersist()
     kept = sum(counts.values())
     values = {"messages": total, "key_dropped": total - kept,
               **{r: counts.get(r, 0) for r in ["bad_json", "unknown_source", "missing_field", "bad_artist_id",
