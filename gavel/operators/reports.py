@@ -228,3 +228,44 @@ def vendor_field_coverage(parsed: DataFrame) -> DataFrame:
         F.count_if(~present).alias("absent"),
         F.count_if(present & value.isNull()).alias("missing"),
         F.count_if(present & value.isNotNull()).alias("filled")))
+
+
+def artist_market_summary(master: DataFrame) -> DataFrame:
+    """Per artist id: lots, sold lots, total realized US$, and first and last sale date.
+
+    A lot counts as sold when its realized price holds a US$ amount.
+    """
+    priced = master.where(F.col("artfacts_artist_id").isNotNull()).select(
+        "artfacts_artist_id", "sale_date", price_low("realized_price").alias("usd"))
+    return priced.groupBy("artfacts_artist_id").agg(
+        F.count(F.lit(1)).alias("lots"),
+        F.count("usd").alias("sold_lots"),
+        F.sum("usd").cast("decimal(28,2)").alias("realized_total_usd"),
+        F.min("sale_date").alias("first_sale_date"),
+        F.max("sale_date").alias("last_sale_date"))
+
+
+def estimate_accuracy_by_house(master: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per house and sale year: how realized prices compare with the estimates.
+
+    lots, sold_lots (a realized US$ amount), estimated_sold (sold with both
+    estimate bounds), within_estimate (realized between the low and high
+    estimate), above_estimate, and median_ratio, the approximate median of
+    realized price over the estimate midpoint among estimated sold lots.
+    """
+    from gavel.functions.prices import price_high
+
+    priced = master.select(
+        house_key("auction_sale_organization").alias("house"), F.year("sale_date").alias("sale_year"),
+        price_low("realized_price").alias("usd"), price_low("estimate_price").alias("low"),
+        price_high("estimate_price").alias("high"))
+    estimated = F.col("usd").isNotNull() & F.col("low").isNotNull() & F.col("high").isNotNull()
+    mid = (F.col("low") + F.col("high")) / 2
+    ratio = F.when(estimated & (mid > 0), (F.col("usd") / mid).cast("double"))
+    return priced.groupBy("house", "sale_year").agg(
+        F.count(F.lit(1)).alias("lots"),
+        F.count("usd").alias("sold_lots"),
+        F.count_if(estimated).alias("estimated_sold"),
+        F.count_if(estimated & (F.col("usd") >= F.col("low")) & (F.col("usd") <= F.col("high"))).alias("within_estimate"),
+        F.count_if(estimated & (F.col("usd") > F.col("high"))).alias("above_estimate"),
+        F.percentile_approx(ratio, 0.5, accuracy).alias("median_ratio"))

@@ -227,6 +227,17 @@ d AS (SELECT {_ALL}, org_t, title_t, count(*) AS copies FROM incoming GROUP BY A
 r AS (SELECT m.*, (SELECT count(*) FROM incoming i WHERE {MATCH}) - 1 AS partners FROM d m)
 SELECT {_ALL}, copies, partners FROM r WHERE partners >= 1"""
 
+ARTIST_MARKET = f"""WITH {TYPED_TABLES},
+p AS (SELECT artfacts_artist_id, sale_date,
+             CASE WHEN contains(realized_price, 'US$')
+                  THEN TRY_CAST(replace(regexp_extract_all(realized_price, '[0-9][0-9,]*(?:\\.[0-9]+)?')[1], ',', '')
+                                AS DECIMAL(18,2)) END AS usd
+      FROM master WHERE artfacts_artist_id IS NOT NULL)
+SELECT artfacts_artist_id, count(*) AS lots, count(usd) AS sold_lots,
+       CAST(sum(usd) AS DECIMAL(28,2)) AS realized_total_usd, min(sale_date) AS first_sale_date,
+       max(sale_date) AS last_sale_date
+FROM p GROUP BY artfacts_artist_id"""
+
 REPLACED_MASTER = f"""WITH {TYPED_TABLES}
 SELECT {_ALL} FROM master m WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE {MATCH})
 UNION ALL
@@ -548,4 +559,5 @@ def all_statements() -> dict[str, str]:
         "ingest_stage_counts": STAGE_COUNTS,
         "latest_message_per_match_key": LATEST_PER_MATCH_KEY,
         "replay_safe_ingest": REPLAY_SAFE_MASTER,
+        "artist_market_summary": ARTIST_MARKET,
     }

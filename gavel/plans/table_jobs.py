@@ -341,6 +341,16 @@ def approx_realized_price_percentiles(spark: SparkSession, tables_dir: str) -> D
     return reports.approx_realized_price_percentiles(master_of(spark, tables_dir))
 
 
+def artist_market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per artist: lots, sold lots, total realized US$ and sale date range in the master."""
+    return reports.artist_market_summary(master_of(spark, tables_dir))
+
+
+def estimate_accuracy_by_house(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per house and sale year: sold share and how realized prices sit against estimates."""
+    return reports.estimate_accuracy_by_house(master_of(spark, tables_dir))
+
+
 def warehouse_query_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the new-records statement as query text on the session catalog and load the result.
 

@@ -201,3 +201,33 @@ def test_ingest_with_quarantine_law(spark, tables):
     routes = {(r.partition, r.offset): r.route for r in table_jobs.route_sources(spark, tables).collect()}
     for r in rejects.collect():
         assert routes[(r.partition, r.offset)] == r.reason
+
+
+def test_estimate_accuracy_by_house(spark, tables):
+    import re
+    from decimal import Decimal
+
+    groups = defaultdict(list)
+    master = table_jobs.master_of(spark, tables)
+    bounds = table_jobs.numeric_price_bounds(spark, tables).collect()
+    houses = [r.auction_sale_organization for r in master.select("auction_sale_organization").collect()]
+    for house, r in zip(houses, bounds):
+        toks = sorted({t.lower() for t in re.findall(r"[^\W_]+", house or "")})
+        groups[(" ".join(toks) or None, r.sale_date.year if r.sale_date else None)].append(r)
+    got = {(r.house, r.sale_year): r for r in table_jobs.estimate_accuracy_by_house(spark, tables).collect()}
+    assert got.keys() == groups.keys()
+    for key, rows_ in groups.items():
+        sold = [r for r in rows_ if r.realized_usd is not None]
+        est = [r for r in sold if r.estimate_low_usd is not None and r.estimate_high_usd is not None]
+        g = got[key]
+        assert (g.lots, g.sold_lots, g.estimated_sold) == (len(rows_), len(sold), len(est))
+        assert g.within_estimate == sum(1 for r in est if r.estimate_low_usd <= r.realized_usd <= r.estimate_high_usd)
+        assert g.above_estimate == sum(1 for r in est if r.realized_usd > r.estimate_high_usd)
+        ratios = sorted(float(r.realized_usd / ((r.estimate_low_usd + r.estimate_high_usd) / 2))
+                        for r in est if r.estimate_low_usd + r.estimate_high_usd > Decimal(0))
+        if not ratios:
+            assert g.median_ratio is None
+            continue
+        n = len(ratios)
+        ranks = [i + 1 for i, x in enumerate(ratios) if abs(x - g.median_ratio) <= 1e-9 * max(1.0, abs(x))]
+        assert any(abs(r - 0.5 * n) <= max(1, 0.01 * n) for r in ranks), key
