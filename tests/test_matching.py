@@ -220,3 +220,16 @@ def test_contains_all_pairs_cover_every_key_pair(spark):
     flags = Counter((r.master_organization, r.incoming_organization, r.organization_contained) for r in got.collect())
     want = Counter((a[12], b[12], contains_all(a[12], b[12])) for a, b in keyed)
     assert flags == want
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_results_do_not_depend_on_partitioning(spark, data_dir, parts):
+    import os
+
+    from gavel.plans import table_jobs
+
+    tables = os.path.join(data_dir, "odd")
+    master, incoming = table_jobs.master_of(spark, tables), table_jobs.incoming_of(spark, tables)
+    base = rows_of(merge.upsert(master, incoming))
+    shuffled = rows_of(merge.upsert(master.repartition(parts), incoming.repartition(parts)))
+    assert shuffled == base
