@@ -25,6 +25,7 @@ from gavel.functions.lots import normalize_lots
 from gavel.functions.payload import artist_id, clean_values, decode_utf8, is_numeric_key, parse_payload
 from gavel.functions.prices import normalize_prices
 from gavel.schema import CANONICAL_COLUMNS, CANONICAL_FIELDS, VENDOR_MAPPINGS, VENDOR_REQUIRED_KEYS, VENDORS
+from gavel.session import spread_small_input
 
 # Message columns carried along next to the parsed payload.
 POSITION_COLUMNS = ["topic", "partition", "offset", "timestamp"]
@@ -110,8 +111,11 @@ def route_sources(parsed: DataFrame) -> DataFrame:
 
 
 def routed_messages(messages: DataFrame) -> DataFrame:
-    """Key-filtered, parsed and routed messages, with positions, decoded text and maps."""
-    return route_sources(parse_messages(filter_keys(messages)))
+    """Key-filtered, parsed and routed messages, with positions, decoded text and maps.
+
+    Parsing is CPU-bound, so an input with fewer partitions than cores is spread first.
+    """
+    return route_sources(parse_messages(filter_keys(spread_small_input(messages))))
 
 
 _CLEANING = {

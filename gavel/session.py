@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins at run
 # time (broadcasting sides that turn out small, splitting skewed partitions) and
@@ -34,6 +34,19 @@ def build_session(master: str | None = None, app_name: str = "gavel", conf: dict
     return builder.getOrCreate()
 
 
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Deal a batch input round-robin over more tasks when it has fewer partitions than cores.
+
+    For CPU-bound work (parsing, regular expressions) on an input that arrives as
+    a few large files. A large input already splits into many partitions and is
+    returned as it is; so is a stream.
+    """
+    if df.isStreaming:
+        return df
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -17,19 +17,10 @@ from gavel.functions.payload import decode_utf8
 from gavel.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 
 
-def read_topic_dump(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """A Parquet dump of a topic, with the message-source columns and types.
-
-    Parsing and cleaning messages is CPU-bound, so a dump that splits into fewer
-    input partitions than ``min_partitions`` (default: the cluster's default
-    parallelism) is spread round-robin first; a large dump is read as it splits.
-    """
+def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet dump of a topic, with the message-source columns and types."""
     df = spark.read.parquet(path)
-    df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields])
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        df = df.repartition(wanted)
-    return df
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields])
 
 
 def read_kafka_topic(
@@ -44,7 +35,8 @@ def read_kafka_topic(
 
     ``starting_offsets`` maps partitions to the first offset to read; partitions
     left out start at their earliest offset. No consumer offsets are committed.
-    Topic partitions are split into at least ``min_partitions`` Spark partitions.
+    Topic partitions are split into at least ``min_partitions`` Spark partitions
+    (default: the cluster's default parallelism), since parsing is CPU-bound.
     Needs the Spark Kafka connector on the classpath.
     """
     if starting_offsets:
