@@ -192,3 +192,10 @@ def test_extracted_size_reads_back_in_cm(spark, text):
     df = spark.createDataFrame([(text,)], "s string").select(fx.extract_dimensions("s").alias("c"))
     h, w, _ = fx.size_in_cm("c")
     assert all(v is not None for v in df.select(h, w).first())
+
+
+def test_decode_utf8_matches_standard_replacement(spark):
+    # Deliberately malformed byte strings, made up for the test.
+    cases = [b"\xe2\x82A", b"\xf0\x9f\x98", b"\xf0\x9f\x98\x80", b"\xc0\xaf", b"\xed\xa0\x80", b"a\x80b",
+             b"\xf4\x90\x80\x80", b"\xe0\x80\xaf"]
+    assert _apply(spark, fx.decode_utf8, cases, "binary") == [c.decode("utf-8", errors="replace") for c in cases]
