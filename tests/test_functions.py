@@ -167,11 +167,13 @@ def test_numeric_key(spark):
 
 
 def test_decode_utf8_replaces_each_invalid_byte(spark):
+    # The invalid bytes are made up for the test.
     values = [b"ok", b"\xff\xfe{}", b"", None, "é".encode()]
     assert _apply(spark, fx.decode_utf8, values, "binary") == ["ok", "��{}", "", None, "é"]
 
 
 def test_parse_payload(spark):
+    # Payloads made up for the test, truncated and corrupted ones included.
     texts = ['{"a": 1012, "b": "x\\ny", "c": null, "d": true, "e": [1, {"x": "y"}], "f": {"k": 1}, "A ": ""}',
              '{"a": 1', "[1, 2]", '"text"', "5", "", None, "��{}"]
     got = _apply(spark, fx.parse_payload, texts)

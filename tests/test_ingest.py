@@ -49,7 +49,7 @@ MESSAGES = [
     (6, "-5", ARTSY, "artsy"),
     (7, "artist-1", '{"record_source": "artsy"', "bad_json"),
     (8, "artist-1", None, "bad_json"),
-    (9, "artist-1", b"\xff\xfe{}", "bad_json"),
+    (9, "artist-1", b"\xff\xfe{}", "bad_json"),             # made-up corrupted bytes
     (10, "artist-1", "[1, 2]", "bad_json"),
     (11, "artist-1", {**ARTSY, "record_source": "Artsy"}, "unknown_source"),
     (12, "artist-1", {**ARTSY, "record_source": " artsy"}, "unknown_source"),
