@@ -233,3 +233,27 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir, parts):
     base = rows_of(merge.upsert(master, incoming))
     shuffled = rows_of(merge.upsert(master.repartition(parts), incoming.repartition(parts)))
     assert shuffled == base
+
+
+def _copies(spark, row, n):
+    from pyspark.sql import functions as F
+
+    return spark.range(n).select(*[F.lit(v).cast(f.dataType).alias(f.name)
+                                   for v, f in zip(row, CANONICAL_SCHEMA.fields)])
+
+
+def test_hot_copy_group_is_counted_without_building_pairs(spark):
+    import time
+
+    # One record copied 20,000 times on each side next to a few ordinary rows:
+    # 400 million matching row pairs, which the counting reports never build.
+    hot_master = rec(lot=None, sale_date=None, auction_sale_organization="North House London")
+    hot_incoming = rec(lot=None, sale_date=None, auction_sale_organization="north house")
+    master = df(spark, [rec(lot="1"), rec(lot="2")]).unionByName(_copies(spark, hot_master, 20_000))
+    incoming = df(spark, [rec(lot="1")]).unionByName(_copies(spark, hot_incoming, 20_000))
+    start = time.time()
+    summary = reports.upsert_change_summary(master, incoming).first().asDict()
+    assert summary["matched_pairs"] == 20_000 * 20_000 + 1
+    assert summary["untouched_master"] == 1 and summary["new_records"] == 0
+    assert summary["master_after"] == 1 + 20_000 * 20_000 + 1
+    assert time.time() - start < 120
