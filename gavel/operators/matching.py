@@ -56,16 +56,21 @@ def with_signature(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.select(*CANONICAL_COLUMNS, *signature_columns(prefix))
 
 
-def signature_counts(rows: DataFrame, prefix: str, extra: list[str] | None = None) -> DataFrame:
+def signature_counts(rows: DataFrame, prefix: str, extra: list[str] | None = None,
+                     latest: list[str] | None = None) -> DataFrame:
     """Distinct match signatures of rows that can match (artist id not NULL), with row counts.
 
     ``extra`` adds canonical columns to the grouping, such as ``record_source``.
+    ``latest`` names ordering columns whose largest combination per signature is
+    kept as ``<prefix>_latest`` (a struct).
     """
     extra = extra or []
-    sig = rows.select(*[F.col(c) for c in extra], *signature_columns(prefix))
+    sig = rows.select(*[F.col(c) for c in extra + (latest or [])], *signature_columns(prefix))
     keys = [f"{prefix}_{p}" for p in SIGNATURE_PARTS]
-    return (sig.where(F.col(f"{prefix}_artist").isNotNull())
-            .groupBy(*keys, *extra).agg(F.count(F.lit(1)).alias(f"{prefix}_rows")))
+    aggs = [F.count(F.lit(1)).alias(f"{prefix}_rows")]
+    if latest:
+        aggs.append(F.max(F.struct(*latest)).alias(f"{prefix}_latest"))
+    return sig.where(F.col(f"{prefix}_artist").isNotNull()).groupBy(*keys, *extra).agg(*aggs)
 
 
 def signature_pairs(master_sigs: DataFrame, incoming_sigs: DataFrame,
@@ -110,11 +115,14 @@ class Matcher:
     same matcher, so a report that needs several results pays for one match.
     """
 
-    def __init__(self, master: DataFrame, incoming: DataFrame):
+    def __init__(self, master: DataFrame, incoming: DataFrame, incoming_order: list[str] | None = None):
+        """``incoming_order`` names incoming columns whose latest value per signature the
+        signature pairs carry as ``i_latest``."""
         self.master = master.select(*CANONICAL_COLUMNS)
         self.incoming = incoming.select(*CANONICAL_COLUMNS)
         self.master_sigs = signature_counts(self.master, "m")
-        self.incoming_sigs = signature_counts(self.incoming, "i")
+        self.incoming_sigs = signature_counts(incoming if incoming_order else self.incoming, "i",
+                                              latest=incoming_order)
         self.sig_pairs = signature_pairs(self.master_sigs, self.incoming_sigs)
 
     def master_rows(self) -> DataFrame:
