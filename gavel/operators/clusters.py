@@ -58,11 +58,14 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     Vertices without edges do not appear. Ids must be comparable and unique.
     """
     current = _normalized(edges).checkpoint()
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        # Both edge sets are distinct, so equal sizes and no new edge mean no change.
+        nxt_size = nxt.count()
+        unchanged = nxt_size == size and nxt.join(current, ["a", "b"], "left_anti").isEmpty()
+        current, size = nxt, nxt_size
+        if unchanged:
             break
     else:
         raise RuntimeError("connected components did not converge")
