@@ -101,6 +101,7 @@ SIZE_CASES = [
     ("50 cm x 70 cm", None),
     ("50 x 70 cms", None),
     ("(Sheet) 40x50cm", "Sheet40 x 50cm"),
+    ("50 x 70 cmø", None),
     (None, None),
 ]
 
