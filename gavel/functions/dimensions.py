@@ -4,9 +4,8 @@ A measurement in free size text is a number, then one or two more numbers each
 after ``x``, ``×`` or ``by`` (spaces around optional), then optional spaces and
 the unit ``cm``, ``mm`` or ``m`` ending at a word boundary (any Unicode letter or
 digit right after the unit continues the word, so ``50 x 70 cmø`` has no
-measurement). Numbers are ASCII
-digits with an optional period or comma and digits. Units are case-sensitive and
-not converted; inches are not read.
+measurement). Numbers are ASCII digits with an optional period or comma and
+digits. Units are case-sensitive and not converted; inches are not read.
 
 The stored size text is ``<label><a> x <b>[ x <c>]<unit>`` for the last
 measurement of the text. The label is the run of ASCII letters, spaces,
