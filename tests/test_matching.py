@@ -257,3 +257,24 @@ def test_hot_copy_group_is_counted_without_building_pairs(spark):
     assert summary["untouched_master"] == 1 and summary["new_records"] == 0
     assert summary["master_after"] == 1 + 20_000 * 20_000 + 1
     assert time.time() - start < 120
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_replaying_a_one_to_one_batch_changes_nothing(spark, seed):
+    rng = random.Random(seed)
+    master, batch = [], []
+    for lot in range(40):
+        source = rng.choice(["artsy", "mutualart"])
+        m = rec(lot=str(lot), record_source=source, title=rng.choice([None, "a"]), edition=rng.choice([None, "1/5"]),
+                auction_sale_organization=rng.choice(["North House London", "Óbuda Hall"]))
+        master.append(m)
+        if rng.random() < 0.7:  # a matching record with a shorter house name and other values
+            batch.append(rec(lot=str(lot), record_source=rng.choice(["artsy", "mutualart"]),
+                             title=rng.choice([None, "b"]), edition=rng.choice([None, "2/5"]),
+                             auction_sale_organization=m[12].split(" ")[0]))
+        else:  # a record for a lot the master does not have
+            batch.append(rec(lot=f"new-{lot}", title="c"))
+    once = merge.upsert(df(spark, master), df(spark, batch))
+    once_rows = rows_of(once)
+    twice = merge.upsert(spark.createDataFrame(list(once_rows.elements()), CANONICAL_SCHEMA), df(spark, batch))
+    assert rows_of(twice) == once_rows
