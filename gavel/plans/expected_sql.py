@@ -1,4 +1,4 @@
-"""Reference statements in DuckDB SQL for the jobs in ``table_jobs``.
+"""Expected-result statements in DuckDB SQL for the jobs in ``table_jobs``.
 
 Each statement restates what a job returns in plain SQL, over the tables
 registered as views under their own names (``auction_messages``,
@@ -508,7 +508,7 @@ SELECT {_ALL} FROM incoming i WHERE NOT EXISTS (SELECT 1 FROM master m WHERE {MA
 
 
 def all_statements() -> dict[str, str]:
-    """Reference statements by job name."""
+    """Expected-result statements by job name."""
     return {
         "conform_schema": TYPED_BATCH,
         "match_records": MATCHING_PAIRS,

@@ -1,4 +1,4 @@
-"""Every job that has a reference statement returns the same rows as DuckDB running it."""
+"""Every job that has an expected-result statement returns the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -7,14 +7,14 @@ import os
 import pytest
 
 from compare import diff, duckdb_rows, spark_rows
-from gavel.plans import reference_sql, table_jobs
+from gavel.plans import expected_sql, table_jobs
 
-STATEMENTS = reference_sql.all_statements()
+STATEMENTS = expected_sql.all_statements()
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_reference_statement(spark, data_dir, folder, name):
+def test_job_matches_expected_statement(spark, data_dir, folder, name):
     tables = os.path.join(data_dir, folder)
     got = spark_rows(getattr(table_jobs, name)(spark, tables))
     want = duckdb_rows(tables, STATEMENTS[name])

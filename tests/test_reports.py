@@ -1,4 +1,4 @@
-"""Jobs without a reference statement, checked against plain Python over the same tables."""
+"""Jobs without an expected-result statement, checked against plain Python over the same tables."""
 
 from __future__ import annotations
 
