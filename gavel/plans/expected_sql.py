@@ -357,16 +357,23 @@ def _lot(text: str) -> str:
     return f"nullif(regexp_replace({text}, '[^0-9]', '', 'g'), '')"
 
 
-_MEAS = "'[0-9]+(?:[.,][0-9]+)?(?: *(?:x|×|by) *[0-9]+(?:[.,][0-9]+)?){1,2} *(?:cm|mm|m)\\b'"
+# A measurement. RE2's \b only knows ASCII, so the end of the unit is matched by
+# consuming one character that is not a Unicode letter, digit or underscore (or
+# the end of the text); that character is cut from the match and given back to
+# the text that follows it.
+_MEAS = "'[0-9]+(?:[.,][0-9]+)?(?: *(?:x|×|by) *[0-9]+(?:[.,][0-9]+)?){1,2} *(?:cm|mm|m)(?:[^\\p{L}\\p{Nd}_]|$)'"
+_NOT_WORD_AT_END = "'[^\\p{L}\\p{Nd}_]$'"
 
 
 def _size(text: str) -> str:
-    found = f"regexp_extract_all({text}, {_MEAS})"
+    raw = f"regexp_extract_all({text}, {_MEAS})"
+    found = f"list_transform({raw}, lambda x: regexp_replace(x, {_NOT_WORD_AT_END}, ''))"
     pieces = f"regexp_split_to_array({text}, {_MEAS})"
-    n = f"len({found})"
+    n = f"len({raw})"
     last = f"{found}[{n}]"
+    after_previous = f"regexp_extract({raw}[{n} - 1], '([^\\p{{L}}\\p{{Nd}}_]?)$', 1) || {pieces}[{n}]"
     label = (f"CASE WHEN {n} = 1 THEN regexp_extract({pieces}[1], '^[^\\p{{L}}\\p{{N}}]*([A-Za-z'' .]*)', 1) "
-             f"ELSE regexp_extract({pieces}[{n}], '^([A-Za-z'' .]*)', 1) END")
+             f"ELSE regexp_extract({after_previous}, '^([A-Za-z'' .]*)', 1) END")
     nums = (f"array_to_string(list_transform(regexp_extract_all({last}, '[0-9]+(?:[.,][0-9]+)?'), "
             f"lambda x: replace(x, ',', '.')), ' x ')")
     unit = f"regexp_extract({last}, '(cm|mm|m)$', 1)"

@@ -195,3 +195,16 @@ def test_expand_counts_repeats_rows_exactly(spark, counts):
     df = spark.createDataFrame([(i, c) for i, c in enumerate(counts)], "i int, n long")
     got = {r["i"]: r["count"] for r in expand_counts(df.withColumn("k", F.col("n")), "k").groupBy("i").count().collect()}
     assert got == dict(enumerate(counts))
+
+
+def test_size_statement_agrees_with_the_job_on_generated_text(spark):
+    import duckdb
+
+    from gavel.plans import expected_sql
+
+    texts = _random_sizes(random.Random(31), 2000) + ["50 x 70 cmø", "Sheet: 40 x 50 cm_", "1 x 2 m.", None]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE sizes (i INTEGER, v VARCHAR)")
+    con.executemany("INSERT INTO sizes VALUES (?, ?)", list(enumerate(texts)))
+    statement = [r[0] for r in con.execute(f"SELECT {expected_sql._size('v')} FROM sizes ORDER BY i").fetchall()]
+    assert statement == _spark_values(spark, fx.extract_dimensions, texts)
