@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import licenses, quality
+from gavel.llm import licenses, mixing, near_duplicates, quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,3 +24,13 @@ def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     return quality.judge_documents(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and the one document of each group to keep."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words taken of every document when the sources are mixed to their target weights."""
+    return mixing.mix_sources(_table(spark, tables_dir, "documents"))
