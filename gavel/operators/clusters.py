@@ -22,9 +22,7 @@ from pyspark.sql import functions as F
 from gavel.functions.text import contains_all, probe_token, probe_tokens
 from gavel.operators.matching import SIGNATURE_PARTS, _tokens_of_key, signature_columns
 from gavel.schema import CANONICAL_COLUMNS
-
-MAX_ROUNDS = 64
-
+from gavel.session import checkpoint_dir
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Both directions of each edge as (u, v)."""
@@ -52,23 +50,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalized(out)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component labels (the smallest vertex id) for every vertex of an edge table ``(a, b)``.
 
-    Vertices without edges do not appear. Ids must be comparable and unique.
+    Vertices without edges do not appear. Ids must be comparable and unique. Rounds go on until the
+    edges no longer change, however long the chains are.
     """
+    checkpoint_dir(edges.sparkSession)
     current = _normalized(edges).checkpoint()
-    size = current.count()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+    while True:
+        after = _small_star(_large_star(current)).checkpoint()
         # Both edge sets are distinct, so equal sizes and no new edge mean no change.
-        nxt_size = nxt.count()
-        unchanged = nxt_size == size and nxt.join(current, ["a", "b"], "left_anti").isEmpty()
-        current, size = nxt, nxt_size
+        unchanged = after.count() == current.count() and after.join(current, ["a", "b"], "left_anti").isEmpty()
+        current = after
         if unchanged:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     # Converged edges form stars around each component's smallest vertex.
     return (_undirected(current).groupBy("u")
             .agg(F.least(F.min("v"), F.first("u")).alias("component"))
@@ -77,6 +73,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
 
 def match_clusters(master: DataFrame) -> DataFrame:
     """Distinct master rows with ``cluster_size``, the number of distinct rows in their cluster."""
+    checkpoint_dir(master.sparkSession)
     nodes = master.select(*CANONICAL_COLUMNS).distinct()
     keyed = nodes.select("*", *signature_columns("s"))
     sig_keys = [f"s_{p}" for p in SIGNATURE_PARTS]
