@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import licenses, mixing, near_duplicates, quality
+from gavel.llm import contamination, licenses, mixing, near_duplicates, quality
+from gavel.llm.storage import saved
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +35,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words taken of every document when the sources are mixed to their target weights."""
     return mixing.mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages in every document: words inside them, the items concerned, and the verdict."""
+    index = saved(contamination.build_index(_table(spark, tables_dir, "documents")), "index")
+    found = contamination.search_index(index, _table(spark, tables_dir, "benchmark"))
+    n_hit = F.size("hits").cast("long")
+    return found.select(
+        F.col("key").alias("doc_id"), "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.sort_array("items"), ","), 256).alias("items_sha256"),
+        contamination.is_contaminated(n_hit, F.col("n_words")).alias("contaminated"))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gavel.llm.storage import saved
 from gavel.llm.text import WORD, whole_text, words
 
 
@@ -81,8 +82,8 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     }).drop("_words", "_lines", "_hashes", "_windows", "_sorted", "_starts")
 
 
-def _host_lines(docs: DataFrame, key: str, text: str, host: str, rules: QualityRules) -> DataFrame:
-    """The different short lines of each document: ``_key, _host, _line, _words, _times``."""
+def host_lines(docs: DataFrame, key: str, text: str, host: str, rules: QualityRules) -> DataFrame:
+    """The short lines of each document: ``_key, _host, _line, _words``."""
     lines = docs.select(F.col(key).alias("_key"), F.col(host).alias("_host"),
                         F.explode(F.split(whole_text(text), "\n")).alias("_text"))
     normal = lines.withColumn("_text", _normal_line(F.col("_text"))).withColumn("_words", _line_words(F.col("_text")))
@@ -90,17 +91,16 @@ def _host_lines(docs: DataFrame, key: str, text: str, host: str, rules: QualityR
             .select("_key", "_host", F.xxhash64("_text").alias("_line"), "_words"))
 
 
-def boilerplate_lines(docs: DataFrame, rules: QualityRules = QualityRules(), key: str = "doc_id",
-                      text: str = "text", host: str = "source") -> DataFrame:
+def boilerplate_lines(lines: DataFrame, hosts: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Boilerplate of each host: ``_host, _line`` (hash of the normalised line), ``_docs`` and ``_first``.
 
-    ``_first`` is the smallest key that has the line. Documents without a host form one host.
+    ``lines`` comes from ``host_lines`` and ``hosts`` has one row ``_host`` per document. ``_first`` is the
+    smallest key that has the line. Documents without a host form one host.
     """
-    lines = _host_lines(docs, key, text, host, rules)
     counted = (lines.groupBy("_host", "_line", "_key").agg(F.lit(1).alias("_one"))
                .groupBy("_host", "_line").agg(F.count("*").alias("_docs"), F.min("_key").alias("_first"))
                .where(F.col("_docs") > rules.min_docs))
-    sizes = docs.groupBy(F.col(host).alias("_of")).agg(F.count("*").alias("_size"))
+    sizes = hosts.groupBy(F.col("_host").alias("_of")).agg(F.count("*").alias("_size"))
     return (counted.join(sizes, F.col("_host").eqNullSafe(F.col("_of")))
             .where(F.col("_docs") > rules.min_share * F.col("_size"))
             .select("_host", "_line", "_docs", "_first"))
@@ -114,8 +114,9 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), key:
     and for documents with fewer than ``min_words`` words outside boilerplate lines. Rows that repeat a
     key are one document to the line counts, and share the words removed from all of them.
     """
-    frequent = boilerplate_lines(docs, rules, key, text, host).withColumnsRenamed({"_host": "_of", "_line": "_seen"})
-    lines = _host_lines(docs, key, text, host, rules)
+    lines = saved(host_lines(docs, key, text, host, rules), "lines")
+    hosts = docs.select(F.col(host).alias("_host"))
+    frequent = boilerplate_lines(lines, hosts, rules).withColumnsRenamed({"_host": "_of", "_line": "_seen"})
     removed = (lines.join(frequent, (F.col("_line") == F.col("_seen")) & F.col("_host").eqNullSafe(F.col("_of")))
                .where(~F.col("_key").eqNullSafe(F.col("_first")))
                .groupBy("_key").agg(F.sum("_words").alias("_removed")))
