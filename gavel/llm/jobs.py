@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import contamination, licenses, mixing, near_duplicates, quality
+from gavel.llm import contamination, licenses, mixing, near_duplicates, quality, secrets
+from gavel.llm.spans import written
 from gavel.llm.storage import saved
 
 
@@ -46,3 +47,16 @@ def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("key").alias("doc_id"), "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.sort_array("items"), ","), 256).alias("items_sha256"),
         contamination.is_contaminated(n_hit, F.col("n_words")).alias("contaminated"))
+
+
+def _count_of(spans: str, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: known forms, counted and digested, and strings that look random."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents"))
+    counts = [_count_of("known", kind).alias(f"n_{name}") for kind, name in enumerate(secrets.KINDS[:3])]
+    return found.select("doc_id", *counts, F.sha2(written(F.col("known"), secrets.KINDS), 256).alias("base_sha256"),
+                        written(F.concat("known", "random"), secrets.KINDS).alias("spans"),
+                        F.size("random").cast("long").alias("n_random"))
