@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import contamination, licenses, mixing, near_duplicates, quality, secrets
+from gavel.llm import contamination, licenses, mixing, near_duplicates, quality, secrets, toxicity
 from gavel.llm.spans import written
 from gavel.llm.storage import saved
 
@@ -60,3 +60,15 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(written(F.col("known"), secrets.KINDS), 256).alias("base_sha256"),
                         written(F.concat("known", "random"), secrets.KINDS).alias("spans"),
                         F.size("random").cast("long").alias("n_random"))
+
+
+TOXIC_SCORE = 0.7
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score of every document, by a model fitted to the labels outside the held-out third."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    model = toxicity.fit_toxicity(docs.join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id").select("doc_id", "text", "toxic"))
+    return (toxicity.score_toxicity(docs, model)
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")))
