@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import contamination, licenses, mixing, near_duplicates, quality, secrets, toxicity
+from gavel.llm import contamination, html_text, licenses, mixing, near_duplicates, quality, secrets, toxicity
 from gavel.llm.spans import written
 from gavel.llm.storage import saved
 
@@ -72,3 +72,8 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs.join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id").select("doc_id", "text", "toxic"))
     return (toxicity.score_toxicity(docs, model)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")))
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, without its host's template."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

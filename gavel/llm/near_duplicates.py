@@ -114,13 +114,16 @@ def _possible(a: str, b: str) -> Column:
     return (100 * small >= PERCENT * large) & (estimated_similarity(F.col(f"{a}.packed"), F.col(f"{b}.packed")) >= LEAST_ESTIMATE)
 
 
+def _linked(a: str, b: str) -> Column:
+    """Whether the full sets in two columns are similar enough."""
+    return (100 + PERCENT) * F.size(F.array_intersect(a, b)) >= PERCENT * (F.size(a) + F.size(b))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
     left = sets.select(F.col("vertex").alias("a"), F.col("set").alias("_a"))
     right = sets.select(F.col("vertex").alias("b"), F.col("set").alias("_b"))
-    common = F.size(F.array_intersect("_a", "_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * common >= PERCENT * (F.size("_a") + F.size("_b") - common)).select("a", "b"))
+    return pairs.join(left, "a").join(right, "b").where(_linked("_a", "_b")).select("a", "b")
 
 
 def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -183,18 +186,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = _confirmed(rest.select("a", "b"), sets)
     labels = saved(_relabelled(labels, _between_parts(links, labels).select(F.col("_a").alias("a"), F.col("_b").alias("b"))), "parts")
 
-    # What is left of each band: members of different parts, compared with each other.
+    # What is left of each band: members of different parts, compared with each other. The full sets are
+    # part of the join's condition, so that only links come out of it.
     parted = crowded.select("vertex", "band").join(labels, "vertex")
     several = parted.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    open_members = parted.join(several.select("band"), "band", "left_semi").join(near, "vertex").select(
-        "band", "vertex", "part", "n_shingles", "packed", "bands")
-    l, r = open_members.alias("l"), open_members.alias("r")
+    members = (parted.join(several.select("band"), "band", "left_semi")
+               .join(near.select("vertex", "n_shingles", "packed", "bands"), "vertex").join(sets, "vertex"))
+    l, r = members.alias("l"), members.alias("r")
     first_common = F.get(F.array_intersect("l.bands", "r.bands"), F.lit(0))
-    apart = l.join(r, (F.col("l.band") == F.col("r.band")) & (F.col("l.part") < F.col("r.part")) & _possible("l", "r")
-                   & (first_common == F.col("l.band")))
-    links = _confirmed(apart.select(F.col("l.vertex").alias("a"), F.col("r.vertex").alias("b")), sets)
-    links = links.join(pairs.select("a", "b"), ["a", "b"], "left_anti")
-    labels = _relabelled(labels, _between_parts(links, labels).select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+    links = l.join(r, (F.col("l.band") == F.col("r.band")) & (F.col("l.part") < F.col("r.part")) & _possible("l", "r")
+                   & (first_common == F.col("l.band")) & _linked("l.set", "r.set"))
+    labels = _relabelled(labels, links.select(F.col("l.part").alias("a"), F.col("r.part").alias("b")))
 
     # Components are named for the smallest key in them.
     named = labels.join(near.select("vertex", "doc_id"), "vertex")
