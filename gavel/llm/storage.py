@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gavel.session import work_dir
 
@@ -15,3 +16,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Characters of text that are sent to every task at most.
+BROADCAST_CHARS = 32_000_000
+
+
+def broadcast_if_small(table: DataFrame, text: str) -> DataFrame:
+    """A stored table marked for broadcast if the texts in a column are small together, else as it is."""
+    size = table.agg(F.sum(F.length(text))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_CHARS else table

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavel.llm.storage import saved
+
 # Labelled texts that the model is fitted to, at most.
 MAX_LABELLED = 20_000
 # A stem needs so many toxic texts, and so many times the share of toxic texts as of others.
@@ -143,15 +145,18 @@ def _stems(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> dict[s
     return chosen
 
 
-def fit_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Fit a model to texts with labels 0 or 1; rows without a label or text are left out.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
+    """Fit a model to documents with labels 0 or 1; those without a label or text are left out.
 
-    At most ``MAX_LABELLED`` rows are used, those with the smallest hashes of their keys. Equal texts count
+    At most ``MAX_LABELLED`` labels are used, those with the smallest hashes of their keys. Equal texts count
     once. Without toxic texts the model has no stems and scores only threats.
     """
-    chosen = (labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-              .select(F.col(text).alias("text"), (F.col(label) > 0).cast("double").alias("toxic"), F.xxhash64(F.col(key).cast("string")).alias("_order"))
-              .orderBy("_order").limit(MAX_LABELLED).groupBy("text").agg(F.max("toxic").alias("toxic"))).persist()
+    sample = (labels.where(F.col(label).isNotNull())
+              .select(F.col(key).alias("_key"), (F.col(label) > 0).cast("double").alias("toxic"))
+              .orderBy(F.xxhash64(F.col("_key").cast("string")), "_key").limit(MAX_LABELLED))
+    # The sample is bounded, so the documents stay where they are.
+    chosen = saved(docs.join(F.broadcast(sample), F.col(key) == F.col("_key")).where(F.col(text).isNotNull())
+                   .select(F.col(text).alias("text"), "toxic").groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled")
     toxic, clean = chosen.select(F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") == 0)).first()
     words = chosen.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))).alias("word"))
     counted = words.groupBy("word").agg(F.count_if(F.col("toxic") > 0).alias("t"), F.count_if(F.col("toxic") == 0).alias("c"))
@@ -162,7 +167,6 @@ def fit_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", l
              .where((F.col("t") >= LEAST_TEXTS) & ((F.col("t") + 0.5) * (clean + 1) >= LEAST_RATIO * (F.col("c") + 0.5) * (toxic + 1))))
     model = ToxicityModel(_stems({r["stem"]: (r["t"], r["c"]) for r in stems.collect()}, toxic, clean))
     seen = chosen.select("toxic", "text").mapInArrow(_weigher(model), "label double, weight double").toPandas()
-    chosen.unpersist()
     slope, bias = _logistic(np.log1p(seen["weight"].to_numpy()), seen["label"].to_numpy())
     return ToxicityModel(model.stems, slope, bias)
 
