@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavel.llm.storage import broadcast_if_small, saved
+
 # A text is template if it is the same in this share of at least so many pages that differ from the reference.
 CONSTANT_SHARE = 0.7
 LEAST_PAGES = 5
@@ -196,9 +198,13 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def host_references(pages: DataFrame) -> DataFrame:
     """One page per host, ``host, reference``: the shortest that is at least as long as a quarter of its pages are."""
-    lengths = pages.groupBy("host").agg(F.percentile_approx(F.length("html"), 0.25).alias("_usual"))
-    return (pages.join(lengths, "host").where(F.length("html") >= F.col("_usual"))
-            .groupBy("host").agg(F.min_by("html", F.struct(F.length("html"), F.xxhash64("html"))).alias("reference")))
+    sizes = saved(pages.select("host", F.length("html").alias("length"), F.xxhash64("html").alias("hash")), "page-sizes")
+    usual = sizes.groupBy("host").agg(F.percentile_approx("length", 0.25).alias("usual"))
+    chosen = (sizes.join(usual, "host").where("length >= usual")
+              .groupBy("host").agg(F.min(F.struct("length", "hash")).alias("chosen")).select("host", "chosen.hash"))
+    chosen = broadcast_if_small(saved(chosen, "chosen"), "host")
+    return (pages.withColumn("hash", F.xxhash64("html")).join(chosen, ["host", "hash"], "left_semi")
+            .groupBy("host").agg(F.min("html").alias("reference")))
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
@@ -210,7 +216,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", sourc
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     read = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(F.col(source), F.lit("")).alias("html"), host.alias("host"))
-    references = host_references(read)
+    references = broadcast_if_small(saved(host_references(read), "references"), "reference")
     votes = (read.join(references, "host").select("host", "html", "reference")
              .mapInArrow(_vote, "host string, node int, votes long").groupBy("host", "node").agg(F.sum("votes").alias("votes")))
     nodes = votes.groupBy("host").agg(
@@ -218,7 +224,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", sourc
         F.collect_list(F.when(F.col("node") >= 0, F.struct("node", "votes"))).alias("nodes"))
     templates = nodes.where(F.col("pages") >= LEAST_PAGES).select("host", F.transform(
         F.filter("nodes", lambda n: n["votes"] >= CONSTANT_SHARE * F.col("pages")), lambda n: n["node"]).alias("template"))
-    known = references.join(templates, "host", "left")
+    known = broadcast_if_small(saved(references.join(templates, "host", "left"), "templates"), "reference")
     key_type = read.schema["key"].dataType.simpleString()
     return (read.join(known, "host").select("key", "url", "html", "reference", "template")
             .mapInArrow(_extract, f"key {key_type}, url string, text string")
