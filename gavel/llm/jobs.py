@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import contamination, html_text, licenses, mixing, near_duplicates, quality, secrets, toxicity
+from gavel.llm import contamination, html_text, licenses, mixing, near_duplicates, personal_data, quality, secrets, toxicity
 from gavel.llm.spans import written
 from gavel.llm.storage import saved
 
@@ -25,7 +25,7 @@ def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
-    return quality.judge_documents(_table(spark, tables_dir, "documents"))
+    return quality.judge_documents(_table(spark, tables_dir, "documents")).drop("boilerplate")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score of every document, by a model fitted to the labels outside the held-out third."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
-    model = toxicity.fit_toxicity(docs.join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id").select("doc_id", "text", "toxic"))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
     return (toxicity.score_toxicity(docs, model)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")))
 
@@ -77,3 +77,13 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page, without its host's template."""
     return html_text.extract_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: usual forms, counted and digested, and other spellings."""
+    docs = _table(spark, tables_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train_tagger(docs))
+    counts = [_count_of("known", kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(written(F.col("known"), personal_data.KINDS), 256).alias("base_sha256"),
+                        written(F.concat("known", "added"), personal_data.KINDS).alias("spans"),
+                        F.size("added").cast("long").alias("n_added"))

@@ -108,10 +108,11 @@ def boilerplate_lines(lines: DataFrame, hosts: DataFrame, rules: QualityRules =
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), key: str = "doc_id",
                     text: str = "text", host: str = "source") -> DataFrame:
-    """One row per row of ``docs``: its key, text statistics, ``n_boilerplate_words``, ``base_failed``, ``kept``.
+    """One row per row of ``docs``: its key, text statistics, verdicts and boilerplate.
 
     ``base_failed`` judges a document by itself (too short or repetitive). ``kept`` is false for these
-    and for documents with fewer than ``min_words`` words outside boilerplate lines. Rows that repeat a
+    and for documents with fewer than ``min_words`` words outside boilerplate lines. ``boilerplate`` has the
+    hashes of these lines (NULL if there are none) and ``n_boilerplate_words`` counts their words. Rows that repeat a
     key are one document to the line counts, and share the words removed from all of them.
     """
     lines = saved(host_lines(docs, key, text, host, rules), "lines")
@@ -119,12 +120,23 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), key:
     frequent = boilerplate_lines(lines, hosts, rules).withColumnsRenamed({"_host": "_of", "_line": "_seen"})
     removed = (lines.join(frequent, (F.col("_line") == F.col("_seen")) & F.col("_host").eqNullSafe(F.col("_of")))
                .where(~F.col("_key").eqNullSafe(F.col("_first")))
-               .groupBy("_key").agg(F.sum("_words").alias("_removed")))
-    stats = text_statistics(docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")), "_text").drop("_text")
+               .groupBy("_key").agg(F.sum("_words").alias("_removed"), F.collect_set("_line").alias("boilerplate")))
+    # Stored, so that a filter on the verdict can't repeat the nested expressions below it.
+    stats = saved(text_statistics(docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")), "_text").drop("_text"), "statistics")
     failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
     return (stats.join(removed, F.col("_id").eqNullSafe(F.col("_key")), "left")
             .withColumn("n_boilerplate_words", F.coalesce("_removed", F.lit(0).cast("long")))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("n_boilerplate_words") >= rules.min_words))
             .select(F.col("_id").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", "kept", "n_boilerplate_words"))
+                    "base_failed", "kept", "n_boilerplate_words", "boilerplate"))
+
+
+def remove_boilerplate(docs: DataFrame, text: str = "text", lines: str = "boilerplate") -> DataFrame:
+    """``docs`` without the lines whose hashes are in the column ``lines``, which is dropped.
+
+    Texts without such lines stay as they are.
+    """
+    rest = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(lines, F.xxhash64(_normal_line(line))))
+    return docs.withColumn(text, F.when(F.size(lines) > 0, F.array_join(rest, "\n")).otherwise(F.col(text))).drop(lines)
+
