@@ -38,7 +38,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a large share of benchmark passages."""
-    found = contamination.search_index(saved(contamination.build_index(docs), "index"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = contamination.search_index(contamination.build_index(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     clean = found.where(~contamination.is_contaminated(F.size("hits"), F.col("n_words")))
     return _with_rows(docs, clean.withColumnRenamed("key", "doc_id"), [])
 

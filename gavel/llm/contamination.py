@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gavel.llm.storage import saved
 from gavel.llm.tokens import separator_table, text_slices, words_of
 
 # Words are runs of digits, letters and all non-ASCII characters.
@@ -61,9 +62,9 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The segments of a positional index over whole texts. NULL texts have no words."""
+    """The stored segments of a positional index over whole texts. NULL texts have no words."""
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    return texts.mapInArrow(_index, SEGMENTS.format(key=texts.schema["key"].dataType.simpleString()))
+    return saved(texts.mapInArrow(_index, SEGMENTS.format(key=texts.schema["key"].dataType.simpleString())), "index")
 
 
 class Segment:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gavel.llm import contamination, html_text, licenses, mixing, near_duplicates, personal_data, quality, secrets, toxicity
 from gavel.llm.spans import written
-from gavel.llm.storage import saved
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,7 +39,7 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document: words inside them, the items concerned, and the verdict."""
-    index = saved(contamination.build_index(_table(spark, tables_dir, "documents")), "index")
+    index = contamination.build_index(_table(spark, tables_dir, "documents"))
     found = contamination.search_index(index, _table(spark, tables_dir, "benchmark"))
     n_hit = F.size("hits").cast("long")
     return found.select(
