@@ -22,14 +22,14 @@ from gavel.functions.text import _col
 
 NUMBER = r"[0-9]+(?:[.,][0-9]+)?"
 SEPARATOR = r" *(?:x|×|by) *"
-MEASUREMENT = rf"{NUMBER}(?:{SEPARATOR}{NUMBER}){{1,2}} *(?:cm|mm|m)\b"
+MEASUREMENT = rf"{NUMBER}(?:{SEPARATOR}{NUMBER}){{1,2}} *(?:cm|mm|m)(?![\p{{L}}\p{{N}}_])"
 UNIT_AT_END = r"(cm|mm|m)\z"
 LABEL_RUN = r"\A([A-Za-z' .]*)"
 LEADING_LABEL_RUN = r"\A[^\p{L}\p{N}]*([A-Za-z' .]*)"
 
 # A stored size text: optional label, two or three numbers joined by " x ", unit.
 STORED_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
-STORED_SIZE = rf"\A.*?({STORED_NUMBER}) x ({STORED_NUMBER})(?: x ({STORED_NUMBER}))?(cm|mm|m)\z"
+STORED_SIZE = rf"(?s)\A.*?({STORED_NUMBER}) x ({STORED_NUMBER})(?: x ({STORED_NUMBER}))?(cm|mm|m)\z"
 
 # Centimetres per unit.
 CM_PER_UNIT = {"mm": "0.1", "cm": "1", "m": "100"}

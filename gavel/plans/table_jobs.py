@@ -437,10 +437,22 @@ def ingest_feed_to_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t["master"].read()
 
 
+def ingest_feed_without_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first run ever: the whole topic becomes the first master; returns it."""
+    t = _tables(spark, "first-ingest")
+    pipeline.ingest_feed_to_master(messages_of(spark, tables_dir), t["master"], t["staging"], t["rejects"])
+    return t["master"].read()
+
+
+def preview_merged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged record of every matching pair, as it would replace its master row."""
+    return merge.merge_pairs(matching.Matcher(master_of(spark, tables_dir), incoming_of(spark, tables_dir)).pairs())
+
+
 def staging_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace a staging table that holds an earlier batch with the typed batch; read it back."""
     t = _tables(spark, "stage-replace")
-    t["staging"].replace(ingest.map_records(_routed(spark, tables_dir)))
+    t["staging"].replace(master_of(spark, tables_dir))
     t["staging"].replace(incoming_of(spark, tables_dir))
     return t["staging"].read()
 

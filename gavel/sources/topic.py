@@ -17,9 +17,13 @@ from gavel.functions.payload import decode_utf8
 from gavel.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 
 
-def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet dump of a topic, with the message-source columns and types."""
+def read_topic_dump(spark: SparkSession, path: str, spread_to: int | None = None) -> DataFrame:
+    """A Parquet dump of a topic, with the message-source columns and types.
+
+    ``spread_to`` deals the messages round-robin over that many tasks, for dumps of a few large row groups.
+    """
     df = spark.read.parquet(path)
+    df = df.repartition(spread_to) if spread_to else df
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields])
 
 
@@ -33,8 +37,8 @@ def read_kafka_topic(
 ) -> DataFrame:
     """A whole Kafka topic as a bounded table, from the earliest (or given) offsets to the latest.
 
-    ``starting_offsets`` maps partitions to the first offset to read; partitions
-    left out start at their earliest offset. No consumer offsets are committed.
+    ``starting_offsets`` maps every partition of the topic to the first offset to
+    read; -2 stands for its earliest. No consumer offsets are committed.
     Topic partitions are split into at least ``min_partitions`` Spark partitions
     (default: the cluster's default parallelism), since parsing is CPU-bound.
     Needs the Spark Kafka connector on the classpath.

@@ -197,8 +197,28 @@ def test_extracted_size_reads_back_in_cm(spark, text):
     assert all(v is not None for v in df.select(h, w).first())
 
 
-def test_decode_utf8_matches_standard_replacement(spark):
+def test_decode_utf8_replaces_each_byte_of_a_cut_off_sequence(spark):
     # Deliberately malformed byte strings, made up for the test.
     cases = [b"\xe2\x82A", b"\xf0\x9f\x98", b"\xf0\x9f\x98\x80", b"\xc0\xaf", b"\xed\xa0\x80", b"a\x80b",
              b"\xf4\x90\x80\x80", b"\xe0\x80\xaf"]
-    assert _apply(spark, fx.decode_utf8, cases, "binary") == [c.decode("utf-8", errors="replace") for c in cases]
+    bad = "\ufffd"
+    assert _apply(spark, fx.decode_utf8, cases, "binary") == [
+        2 * bad + "A", 3 * bad, "\U0001f600", 2 * bad, 3 * bad, f"a{bad}b", 4 * bad, 3 * bad]
+
+
+def test_parse_payload_keeps_numbers_as_written(spark):
+    text = '{"a": 12.50, "b": "12.50", "c": [1.5], "d": 1e3, "e": -0, "f": "say \\"1.50\\"", "g": 7}'
+    assert _apply(spark, fx.parse_payload, [text]) == [
+        {"a": "12.50", "b": "12.50", "c": "[1.5]", "d": "1e3", "e": "-0", "f": 'say "1.50"', "g": "7"}]
+
+
+def test_parse_payload_accepts_only_one_valid_object(spark):
+    # Texts that lenient readers accept, made up for the test.
+    texts = ['{"a": 1} trailing', "{'a': 1}", '{"a": NaN}', '{"a": 1},{"b": 2}', ' {"a": 1}\n']
+    assert _apply(spark, fx.parse_payload, texts) == [None, None, None, None, {"a": "1"}]
+
+
+def test_sizes_may_have_a_line_feed_in_the_label(spark):
+    frame = spark.createDataFrame([("Sheet\n40 x 50cm",)], "t string")
+    assert tuple(frame.select(*fx.size_in_cm("t")).first()) == (40.0, 50.0, None)
+    assert _apply(spark, fx.extract_dimensions, ["50 x 70 cmø", "50 x 70 cm"]) == [None, "50 x 70cm"]

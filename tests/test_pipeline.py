@@ -97,6 +97,67 @@ def test_resume_reads_each_message_once(spark, data_dir, scratch_dir):
     assert staging.read(v2).count() == 0
 
 
+def test_resume_of_a_growing_topic_survives_a_stop_after_the_master_is_published(spark, data_dir, scratch_dir, monkeypatch):
+    tables = os.path.join(data_dir, "odd")
+    dump = f"{scratch_dir}/topic"
+    messages = table_jobs.messages_of(spark, tables)
+    middle = messages.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    messages.where(F.col("offset") < middle).write.parquet(dump)
+    offsets, master = SnapshotTable(spark, f"{scratch_dir}/offsets"), SnapshotTable(spark, f"{scratch_dir}/master")
+    staging = SnapshotTable(spark, f"{scratch_dir}/staging")
+    offsets.write_snapshot(table_jobs.offsets_of(spark, tables).where("false"))
+    stage = pipeline.stage_batch
+
+    def grow_then_stage(slice_, *args, **kwargs):
+        # The rest of the topic arrives after the run has looked up where it ends.
+        messages.where(F.col("offset") >= middle).write.mode("append").parquet(dump)
+        spark.catalog.refreshByPath(dump)
+        monkeypatch.setattr(pipeline, "stage_batch", stage)
+        return stage(slice_, *args, **kwargs)
+
+    def stop(*_args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(pipeline, "stage_batch", grow_then_stage)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(offsets, "write_snapshot", stop)
+        with pytest.raises(KeyboardInterrupt):
+            pipeline.resume_ingest_from_offsets(spark.read.parquet(dump), offsets, master, staging)
+    seen = {(r.partition, r.offset) for r in staging.read().collect()}
+    version = pipeline.resume_ingest_from_offsets(spark.read.parquet(dump), offsets, master, staging)
+    again = {(r.partition, r.offset) for r in staging.read(version).collect()}
+    accepted = ingest.map_records(ingest.routed_messages(messages), keep=["partition", "offset"])
+    assert not seen & again and seen | again == {(r.partition, r.offset) for r in accepted.collect()}
+
+
+def test_first_run_needs_no_master(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    assert rows(table_jobs.ingest_feed_without_master(spark, tables)) == rows(table_jobs.union_records(spark, tables))
+
+
+def test_preview_and_untouched_rows_are_the_replaced_master(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    both = table_jobs.preview_merged_rows(spark, tables).unionByName(table_jobs.delete_matched(spark, tables))
+    assert rows(both, CANONICAL_COLUMNS) == rows(table_jobs.replace_matching(spark, tables), CANONICAL_COLUMNS)
+
+
+def test_replacing_leaves_only_the_new_batch_on_disk(spark, scratch_dir):
+    table = SnapshotTable(spark, f"{scratch_dir}/t")
+    table.replace(spark.range(3))
+    table.replace(spark.range(5))
+    assert [d for d in os.listdir(f"{scratch_dir}/t") if d.startswith("snapshot")] == ["snapshot-000002"]
+    assert table.read().count() == 5
+
+
+def test_a_sale_year_has_few_files(spark, data_dir, scratch_dir):
+    master = table_jobs.master_of(spark, os.path.join(data_dir, "sf0.001")).repartition(8)
+    table = SnapshotTable(spark, f"{scratch_dir}/years")
+    version = pipeline.write_master_by_sale_year(master, table)
+    years = [d for d in os.listdir(table.path_of(version)) if d.startswith("sale_year=")]
+    assert years and all(sum(f.endswith(".parquet") for f in os.listdir(f"{table.path_of(version)}/{y}")) == 1 for y in years)
+    assert table.read().where("sale_year = 2015").count() == master.where("year(sale_date) = 2015").count()
+
+
 def test_replayed_messages_add_no_rows(spark, data_dir):
     tables = os.path.join(data_dir, "odd")
     messages = table_jobs.messages_of(spark, tables)

@@ -27,7 +27,8 @@ def tables(data_dir):
 def test_feed_is_parsed_once_per_message(spark, tables):
     mapped = ingest.map_records(ingest.routed_messages(table_jobs.messages_of(spark, tables)))
     plan = plan_of(mapped)
-    assert len(re.findall(r"from_json\(", plan)) == 1
+    # One read of every message, and one behind a condition for numbers that need their own text.
+    assert len(re.findall(r"from_json\(", plan)) == 2
     assert not any(n in plan for n in PYTHON_NODES)
 
 
