@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel import functions as fx
-from gavel.operators import clusters, dedupe, ingest, matching, merge, reports, topic_stats
+from gavel.operators import clusters, dedupe, ingest, matching, merge, reports, sales_history, topic_stats
 from gavel.plans import pipeline
 from gavel.schema import CANONICAL_COLUMNS, VENDORS
 from gavel.session import work_dir
@@ -219,6 +219,32 @@ def numeric_price_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
                     fx.price_low("realized_price").alias("realized_usd"))
 
 
+def _past_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_legacy_table(spark, table_path(tables_dir, "past_auction_record"))
+
+
+def _house_names_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "house_names"))
+
+
+def canonical_house_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every house spelling in use with its curated house and city."""
+    used = [t(spark, tables_dir).select(F.col("auction_sale_organization").alias("organization"))
+            for t in (master_of, incoming_of, _past_of)]
+    return sales_history.canonical_house_names(used[0].unionByName(used[1]).unionByName(used[2]), _house_names_of(spark, tables_dir))
+
+
+def lot_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale of each artwork, in the master and before it."""
+    records = master_of(spark, tables_dir).unionByName(_past_of(spark, tables_dir))
+    return sales_history.lot_price_history(records, _house_names_of(spark, tables_dir))
+
+
+def repeat_sale_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A yearly price index from artworks sold more than once."""
+    return sales_history.repeat_sale_price_index(lot_price_history(spark, tables_dir))
+
+
 def dimensions_in_cm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Master size texts as numeric height, width and depth in centimetres."""
     m = master_of(spark, tables_dir)
