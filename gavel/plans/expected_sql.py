@@ -500,6 +500,14 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY artfacts_artist_id, lot, sa
 LATEST_PER_MATCH_KEY = f"""WITH {ROUTED_MESSAGES}, {_KEYED}
 SELECT "partition", "offset", "timestamp", {_ALL} FROM ranked WHERE rn = 1"""
 
+def _still_matching(c: str) -> str:
+    tokens = {"auction_sale_organization": "org_t", "auction_sale_title": "title_t"}.get(c)
+    if not tokens:
+        return _merged(c)
+    merged = _merged(c).removesuffix(f" AS {c}")
+    return f"CASE WHEN list_has_all({_tok(merged)}, m.{tokens}) THEN {merged} ELSE m.{c} END AS {c}"
+
+
 REPLAY_SAFE_MASTER = f"""WITH {ROUTED_MESSAGES}, {_KEYED},
 master AS ({_with_tokens(f"SELECT *, row_number() OVER () AS rid FROM ({_typed('merged_auction_record')})")}),
 incoming AS ({_with_tokens('SELECT * FROM ranked WHERE rn = 1')}),
@@ -509,7 +517,7 @@ pairs AS (SELECT m.rid, i.* , row_number() OVER (PARTITION BY m.rid
 best AS (SELECT * FROM pairs WHERE pick = 1)
 SELECT {_ALL} FROM master m WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE {MATCH})
 UNION ALL
-SELECT {MERGED_COLUMNS} FROM master m JOIN best i ON m.rid = i.rid
+SELECT {", ".join(map(_still_matching, _ALL.split(", ")))} FROM master m JOIN best i ON m.rid = i.rid
 UNION ALL
 SELECT {_ALL} FROM incoming i WHERE NOT EXISTS (SELECT 1 FROM master m WHERE {MATCH})"""
 

@@ -171,6 +171,9 @@ def test_replayed_messages_add_no_rows(spark, data_dir):
     twice = pipeline.replay_safe_upsert(master, pipeline.latest_message_per_match_key(
         ingest.routed_messages(replayed)))
     assert rows(twice, CANONICAL_COLUMNS) == rows(once, CANONICAL_COLUMNS)
+    # A second run over the first one's master inserts nothing either.
+    again = pipeline.replay_safe_upsert(once, pipeline.latest_message_per_match_key(ingest.routed_messages(messages)))
+    assert again.count() == once.count()
 
 
 def test_master_by_sale_year_prunes_partitions(spark, data_dir, scratch_dir):
