@@ -32,7 +32,7 @@ from gavel.sources.tables import export_with_markers, read_legacy_table
 from gavel.sources.topic import decode_messages as decode_message_columns
 from gavel.sources.topic import read_topic_dump
 from gavel.sources.warehouse import warehouse_query_scan as run_warehouse_query
-from gavel.streaming.staging_stream import read_message_files_stream, run_staging_stream
+from gavel.streaming.staging_stream import read_message_files_stream, staged_rows, start_staging_stream
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -557,14 +557,14 @@ def ingest_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          "master_after"]}}
     return spark.createDataFrame([(s_, int(values[s_])) for s_ in STAGES], "stage string, rows bigint")
 
+
 def stream_feed_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the topic as a stream until everything present is processed; read the staged rows back.
 
     The topic dump is read as a file stream; accepted rows with partition and
-    offset go to a staging folder and rejects to a reject folder, exactly once.
+    offset and rejects go to two folders of one table, exactly once.
     """
     root = work_dir(spark, "stream")
-    stream = read_message_files_stream(spark, tables_dir, file_glob="auction_messages.parquet",
-                                       spread_to=spark.sparkContext.defaultParallelism)
-    run_staging_stream(stream, f"{root}/staging", f"{root}/rejects", f"{root}/checkpoints")
-    return spark.read.parquet(f"{root}/staging")
+    stream = read_message_files_stream(spark, tables_dir, file_glob="auction_messages.parquet")
+    start_staging_stream(stream, f"{root}/staged", f"{root}/checkpoint").awaitTermination()
+    return staged_rows(spark, f"{root}/staged")

@@ -3,8 +3,10 @@
 from gavel.streaming.staging_stream import (
     read_kafka_stream,
     read_message_files_stream,
-    run_staging_stream,
+    rejected_rows,
+    staged_rows,
     start_staging_stream,
 )
 
-__all__ = ["read_kafka_stream", "read_message_files_stream", "run_staging_stream", "start_staging_stream"]
+__all__ = ["read_kafka_stream", "read_message_files_stream", "rejected_rows", "staged_rows",
+           "start_staging_stream"]

@@ -14,7 +14,7 @@ from gavel.plans import pipeline, table_jobs
 from gavel.schema import CANONICAL_COLUMNS
 from gavel.sources.snapshots import SnapshotTable
 from gavel.sources.topic import read_topic_dump
-from gavel.streaming import read_message_files_stream, start_staging_stream
+from gavel.streaming import read_message_files_stream, rejected_rows, staged_rows, start_staging_stream
 
 
 def rows(df, cols=None):
@@ -197,12 +197,11 @@ def test_stream_survives_restart(spark, data_dir, scratch_dir):
     table = pq.read_table(source)
     step = (table.num_rows + 3) // 4
     parts = [table.slice(start, step) for start in range(0, table.num_rows, step)]
-    staging, rejects, checkpoints = f"{scratch_dir}/staging", f"{scratch_dir}/rejects", f"{scratch_dir}/ck"
+    folder, checkpoint = f"{scratch_dir}/staged", f"{scratch_dir}/ck"
 
     def run():
         stream = read_message_files_stream(spark, landing, max_files_per_trigger=1)
-        for q in start_staging_stream(stream, staging, rejects, checkpoints, available_now=True):
-            q.awaitTermination()
+        start_staging_stream(stream, folder, checkpoint, available_now=True).awaitTermination()
 
     # Half the topic lands, the stream runs and stops; the rest lands and the stream restarts.
     for n, part in enumerate(parts[:2]):
@@ -213,7 +212,7 @@ def test_stream_survives_restart(spark, data_dir, scratch_dir):
     run()
     run()
     want = ingest.map_records(ingest.routed_messages(read_topic_dump(spark, source)), keep=["partition", "offset"])
-    staged = spark.read.parquet(staging)
+    staged = staged_rows(spark, folder)
     assert rows(staged) == rows(want)
     kept = ingest.filter_keys(read_topic_dump(spark, source)).count()
-    assert spark.read.parquet(rejects).count() + staged.count() == kept
+    assert rejected_rows(spark, folder).count() + staged.count() == kept
