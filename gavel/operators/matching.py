@@ -73,6 +73,18 @@ def signature_counts(rows: DataFrame, prefix: str, extra: list[str] | None = Non
     return sig.where(F.col(f"{prefix}_artist").isNotNull()).groupBy(*keys, *extra).agg(*aggs)
 
 
+def probed_master(sigs: DataFrame, prefix: str = "m") -> DataFrame:
+    """A row for each pair of a house token and a sale-title token that a master signature can be found by."""
+    by_house = sigs.select("*", F.explode(probe_tokens(_tokens_of_key(F.col(f"{prefix}_org")))).alias(f"{prefix}_probe"))
+    return by_house.select("*", F.explode(probe_tokens(_tokens_of_key(F.col(f"{prefix}_title")))).alias(f"{prefix}_title_probe"))
+
+
+def probed_incoming(sigs: DataFrame, prefix: str = "i") -> DataFrame:
+    """Incoming signatures with the one house token and the one sale-title token they look for."""
+    return sigs.select("*", probe_token(_tokens_of_key(F.col(f"{prefix}_org"))).alias(f"{prefix}_probe"),
+                       probe_token(_tokens_of_key(F.col(f"{prefix}_title"))).alias(f"{prefix}_title_probe"))
+
+
 def signature_pairs(master_sigs: DataFrame, incoming_sigs: DataFrame,
                     m: str = "m", i: str = "i") -> DataFrame:
     """Every matching pair of a master signature and an incoming signature.
@@ -80,17 +92,16 @@ def signature_pairs(master_sigs: DataFrame, incoming_sigs: DataFrame,
     Both inputs come from ``signature_counts`` with prefixes ``m`` and ``i``;
     all their columns are kept.
     """
-    ms = master_sigs.select("*", F.explode(probe_tokens(_tokens_of_key(F.col(f"{m}_org")))).alias(f"{m}_probe"))
-    isg = incoming_sigs.select("*", probe_token(_tokens_of_key(F.col(f"{i}_org"))).alias(f"{i}_probe"))
+    ms, isg = probed_master(master_sigs, m), probed_incoming(incoming_sigs, i)
     cond = (
         (F.col(f"{m}_artist") == F.col(f"{i}_artist"))
         & F.col(f"{m}_lot").eqNullSafe(F.col(f"{i}_lot"))
         & F.col(f"{m}_date").eqNullSafe(F.col(f"{i}_date"))
-        & (F.col(f"{m}_probe") == F.col(f"{i}_probe"))
+        & (F.col(f"{m}_probe") == F.col(f"{i}_probe")) & (F.col(f"{m}_title_probe") == F.col(f"{i}_title_probe"))
         & contains_all(_tokens_of_key(F.col(f"{m}_org")), _tokens_of_key(F.col(f"{i}_org")))
         & contains_all(_tokens_of_key(F.col(f"{m}_title")), _tokens_of_key(F.col(f"{i}_title")))
     )
-    return ms.join(isg, cond, "inner").drop(f"{m}_probe", f"{i}_probe")
+    return ms.join(isg, cond, "inner").drop(f"{m}_probe", f"{i}_probe", f"{m}_title_probe", f"{i}_title_probe")
 
 
 def signature_equal(a: str, b: str) -> Column:
@@ -104,10 +115,6 @@ def signature_equal(a: str, b: str) -> Column:
     )
 
 
-def _renamed(df: DataFrame, old: str, new: str) -> DataFrame:
-    return df.select([F.col(f"{old}_{p}").alias(f"{new}_{p}") for p in SIGNATURE_PARTS])
-
-
 class Matcher:
     """The match between one master and one incoming batch, both canonical and typed.
 
@@ -163,11 +170,6 @@ class Matcher:
         return (self.master_rows().join(self._sig_pairs_keyed(), signature_equal("mr", "sm"), "left_anti")
                 .select(*CANONICAL_COLUMNS))
 
-    def matched_master(self) -> DataFrame:
-        """Master rows that some incoming row matches."""
-        return (self.master_rows().join(self._sig_pairs_keyed(), signature_equal("mr", "sm"), "left_semi")
-                .select(*CANONICAL_COLUMNS))
-
     def new_incoming(self) -> DataFrame:
         """Incoming rows that match no master row; they are inserted as new records."""
         return (self.incoming_rows().join(self._sig_pairs_keyed(), signature_equal("ir", "si"), "left_anti")

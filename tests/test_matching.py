@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gavel.operators import matching, merge, reports
 from gavel.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA
@@ -278,3 +279,13 @@ def test_replaying_a_one_to_one_batch_changes_nothing(spark, seed):
     once_rows = rows_of(once)
     twice = merge.upsert(spark.createDataFrame(list(once_rows.elements()), CANONICAL_SCHEMA), df(spark, batch))
     assert rows_of(twice) == once_rows
+
+
+def test_a_hot_artist_is_compared_by_title_too(spark):
+    # One artist, one house, no lots or dates: only the sale titles tell the records apart.
+    rows = [rec(lot=None, sale_date=None, auction_sale_title=f"Evening Sale collection{k:05d}") for k in range(20_000)]
+    mt = matching.Matcher(df(spark, rows), df(spark, rows))
+    keys = ["artist", "probe", "title_probe"]
+    compared = matching.probed_master(mt.master_sigs).join(
+        matching.probed_incoming(mt.incoming_sigs), [F.col(f"m_{k}") == F.col(f"i_{k}") for k in keys])
+    assert compared.count() == mt.sig_pairs.count() == 20_000
