@@ -14,10 +14,14 @@ from gavel.llm import contamination, mixing, near_duplicates, personal_data, qua
 from gavel.llm.storage import saved
 
 
+# Names that documents' own columns don't have.
+KEY, LINES = "__judged_doc_id", "__boilerplate"
+
+
 def _with_rows(docs: DataFrame, judged: DataFrame, columns: list[str]) -> DataFrame:
-    """Documents whose key is in ``judged``, with these columns of it. Keys may be NULL."""
-    judged = judged.select(F.col("doc_id").alias("_id"), *columns).dropDuplicates(["_id"])
-    return docs.join(judged, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    """Documents whose key is in ``judged``, with these columns of it in place of their own. Keys may be NULL."""
+    judged = judged.select(F.col("doc_id").alias(KEY), *columns).dropDuplicates([KEY])
+    return docs.drop(*columns).join(judged, F.col("doc_id").eqNullSafe(F.col(KEY))).drop(KEY)
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -27,8 +31,8 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep, without their boilerplate lines, and their length as it then is."""
-    kept = quality.remove_boilerplate(_with_rows(docs, quality.judge_documents(docs).where("kept"), ["boilerplate"]))
-    return _measured(kept)
+    judged = quality.judge_documents(docs).where("kept").withColumnRenamed("boilerplate", LINES)
+    return _measured(quality.remove_boilerplate(_with_rows(docs, judged, [LINES]), lines=LINES))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     first = F.struct("turn", "tool", "arguments")
     calls = given.where("tool IS NOT NULL").groupBy("conv_id", "call_id").agg(F.min(first).alias("call")).select("conv_id", "call_id", "call.*")
     canonical = canonical_json(F.col("arguments"))
-    calls = saved(calls.join(tools, "tool", "left").select(
+    calls = saved(calls.join(tools.select("tool", "parameters"), "tool", "left").select(
         "conv_id", "call_id", "turn", "tool", F.coalesce(canonical, F.to_json(F.struct(F.col("arguments").alias("text")))).alias("arguments"),
         argument_errors(F.col("arguments"), F.col("parameters")).alias("errors"),
         F.coalesce(F.regexp_extract_all(canonical, F.lit(REFERENCE), F.lit(1)), F.array().cast("array<string>")).alias("references")), "calls")

@@ -155,8 +155,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
               .select(F.col(key).alias("_key"), (F.col(label) > 0).cast("double").alias("toxic"))
               .orderBy(F.xxhash64(F.col("_key").cast("string")), "_key").limit(MAX_LABELLED))
     # The sample is bounded, so the documents stay where they are.
-    chosen = saved(docs.join(F.broadcast(sample), F.col(key) == F.col("_key")).where(F.col(text).isNotNull())
-                   .select(F.col(text).alias("text"), "toxic").groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled")
+    texts = docs.select(F.col(key).alias("_doc"), F.col(text).alias("text")).where("text IS NOT NULL")
+    chosen = saved(texts.join(F.broadcast(sample), F.col("_doc") == F.col("_key"))
+                   .groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled")
     toxic, clean = chosen.select(F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") == 0)).first()
     words = chosen.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))).alias("word"))
     counted = words.groupBy("word").agg(F.count_if(F.col("toxic") > 0).alias("t"), F.count_if(F.col("toxic") == 0).alias("c"))
