@@ -1,9 +1,9 @@
 """Quality rules: repetition inside a document, and lines repeated across the documents of a host.
 
-Lines are normalised and hashed, and the documents of each host that contain a line are counted. Short
-lines found in too many of them (menus, notices, share buttons) are boilerplate: they are removed from
-every document but the first that has them, and a document left with too few words is rejected. Long
-lines are paragraphs; documents that copy paragraphs are left to deduplication, which keeps one of them.
+Lines are normalised and hashed, and the different texts of each host that contain a line are counted. Lines
+found in too many of them (menus, notices, shared passages) are boilerplate: they are removed from every
+document but the first good one that has them, and a document left with too few words is rejected. Copies
+of a whole text count once, so a group of copies is left to deduplication, which keeps one of them.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from gavel.llm.text import WORD, whole_text, words
 class QualityRules:
     """Limits of the rules.
 
-    A line of at most ``max_line_words`` words is boilerplate when more than ``min_docs`` documents of its
-    host and more than ``min_share`` of them contain it. A document needs ``min_words`` words, before and
+    A line is boilerplate when more than ``min_docs`` different texts of its host and more than ``min_share``
+    of its host's documents contain it. A document needs ``min_words`` words, before and
     after boilerplate is removed, and at most ``max_repeat_percent`` percent of its words may stand in
     five-word windows that the document repeats.
     """
@@ -31,7 +31,6 @@ class QualityRules:
     max_repeat_percent: int = 20
     min_docs: int = 20
     min_share: float = 0.01
-    max_line_words: int = 30
 
 
 WINDOW = 5
@@ -82,23 +81,23 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     }).drop("_words", "_lines", "_hashes", "_windows", "_sorted", "_starts")
 
 
-def host_lines(docs: DataFrame, key: str, text: str, host: str, rules: QualityRules) -> DataFrame:
-    """The short lines of each document: ``_key, _host, _line, _words``."""
-    lines = docs.select(F.col(key).alias("_key"), F.col(host).alias("_host"),
-                        F.explode(F.split(whole_text(text), "\n")).alias("_text"))
-    normal = lines.withColumn("_text", _normal_line(F.col("_text"))).withColumn("_words", _line_words(F.col("_text")))
-    return (normal.where((F.col("_words") > 0) & (F.col("_words") <= rules.max_line_words))
-            .select("_key", "_host", F.xxhash64("_text").alias("_line"), "_words"))
+def text_lines(text: str) -> Column:
+    """The lines of a text that have words, as ``array<struct<line, words>>``: the hash of the normalised line and its words."""
+    normal = F.transform(F.split(whole_text(text), "\n"), _normal_line)
+    return F.transform(F.filter(normal, lambda line: line != ""),
+                       lambda line: F.struct(F.xxhash64(line).alias("line"), _line_words(line).alias("words")))
 
 
 def boilerplate_lines(lines: DataFrame, hosts: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Boilerplate of each host: ``_host, _line`` (hash of the normalised line), ``_docs`` and ``_first``.
 
-    ``lines`` comes from ``host_lines`` and ``hosts`` has one row ``_host`` per document. ``_first`` is the
-    smallest key that has the line. Documents without a host form one host.
+    ``lines`` has a row ``_key, _host, _whole, _failed, _line`` for each line of a document, where ``_whole`` is the
+    hash of its text and ``_failed`` tells whether it is rejected anyway; ``hosts`` has one row ``_host`` per document.
+    ``_docs`` counts different texts, and ``_first`` is the smallest key of a document with the line that isn't
+    rejected. Documents without a host form one host.
     """
-    counted = (lines.groupBy("_host", "_line", "_key").agg(F.lit(1).alias("_one"))
-               .groupBy("_host", "_line").agg(F.count("*").alias("_docs"), F.min("_key").alias("_first"))
+    counted = (lines.groupBy("_host", "_line", "_whole").agg(F.min(F.when(~F.col("_failed"), F.col("_key"))).alias("_least"))
+               .groupBy("_host", "_line").agg(F.count("*").alias("_docs"), F.min("_least").alias("_first"))
                .where(F.col("_docs") > rules.min_docs))
     sizes = hosts.groupBy(F.col("_host").alias("_of")).agg(F.count("*").alias("_size"))
     return (counted.join(sizes, F.col("_host").eqNullSafe(F.col("_of")))
@@ -115,18 +114,19 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), key:
     hashes of these lines (NULL if there are none) and ``n_boilerplate_words`` counts their words. Rows that repeat a
     key are one document to the line counts, and share the words removed from all of them.
     """
-    lines = saved(host_lines(docs, key, text, host, rules), "lines")
-    hosts = docs.select(F.col(host).alias("_host"))
-    frequent = boilerplate_lines(lines, hosts, rules).withColumnsRenamed({"_host": "_of", "_line": "_seen"})
+    failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
+    source = docs.select(F.col(key).alias("_id"), F.col(host).alias("_host"), F.col(text).alias("_text"))
+    # Stored, so that texts are read once and a filter on the verdict can't repeat the nested expressions below it.
+    stats = saved(text_statistics(source, "_text").withColumns({
+        "base_failed": failed, "_whole": F.xxhash64(whole_text("_text")), "_marks": text_lines("_text")}).drop("_text"), "statistics")
+    lines = stats.select(F.col("_id").alias("_key"), "_host", "_whole", F.col("base_failed").alias("_failed"),
+                         F.inline("_marks").alias("_line", "_words"))
+    frequent = boilerplate_lines(lines, stats.select("_host"), rules).withColumnsRenamed({"_host": "_of", "_line": "_seen"})
     removed = (lines.join(frequent, (F.col("_line") == F.col("_seen")) & F.col("_host").eqNullSafe(F.col("_of")))
                .where(~F.col("_key").eqNullSafe(F.col("_first")))
                .groupBy("_key").agg(F.sum("_words").alias("_removed"), F.collect_set("_line").alias("boilerplate")))
-    # Stored, so that a filter on the verdict can't repeat the nested expressions below it.
-    stats = saved(text_statistics(docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")), "_text").drop("_text"), "statistics")
-    failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
     return (stats.join(removed, F.col("_id").eqNullSafe(F.col("_key")), "left")
             .withColumn("n_boilerplate_words", F.coalesce("_removed", F.lit(0).cast("long")))
-            .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("n_boilerplate_words") >= rules.min_words))
             .select(F.col("_id").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept", "n_boilerplate_words", "boilerplate"))

@@ -41,3 +41,14 @@ def test_boilerplate_is_removed_and_depleted_documents_go(documents):
     texts = {r["doc_id"]: r["text"] for r in cleaned.collect()}
     # The first document of the host keeps the line, and another host has too few.
     assert "Share" in texts[0] and "Share" in texts[60] and texts[7] == own.format("n7")
+
+
+def test_long_passages_count_once_for_each_different_text(documents):
+    shared = " ".join(f"passage{i}" for i in range(60))
+    copied = " ".join(f"copied{i}" for i in range(60))
+    rows = [(i, f"{shared}\nown words {i}", "a") for i in range(1, 31)] + [(i, f"{copied}\nend", "a") for i in range(100, 130)]
+    # The smallest key is of a text that is too repetitive to be kept, so another one keeps the passage.
+    rows.append((0, shared + "\n" + "again and again it says " * 40, "a"))
+    judged = {r["doc_id"]: r for r in judge_documents(documents(*rows), QualityRules(min_docs=10)).collect()}
+    assert [i for i in range(31) if judged[i]["kept"]] == [1]
+    assert all(judged[i]["kept"] and not judged[i]["boilerplate"] for i in range(100, 130))
