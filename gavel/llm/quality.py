@@ -21,8 +21,9 @@ from gavel.llm.text import WORD, whole_text, words
 class QualityRules:
     """Limits of the rules.
 
-    A line is boilerplate when more than ``min_docs`` different texts of its host and more than ``min_share``
-    of its host's documents contain it. A document needs ``min_words`` words, before and
+    A line is boilerplate when more than ``min_docs`` different texts of its host contain it. Lines of at most
+    ``chance_words`` words recur by chance, so these must also be in more than ``min_share`` of the host's
+    documents. A document needs ``min_words`` words, before and
     after boilerplate is removed, and at most ``max_repeat_percent`` percent of its words may stand in
     five-word windows that the document repeats.
     """
@@ -31,6 +32,7 @@ class QualityRules:
     max_repeat_percent: int = 20
     min_docs: int = 20
     min_share: float = 0.01
+    chance_words: int = 3
 
 
 WINDOW = 5
@@ -91,17 +93,17 @@ def text_lines(text: str) -> Column:
 def boilerplate_lines(lines: DataFrame, hosts: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Boilerplate of each host: ``_host, _line`` (hash of the normalised line), ``_docs`` and ``_first``.
 
-    ``lines`` has a row ``_key, _host, _whole, _failed, _line`` for each line of a document, where ``_whole`` is the
+    ``lines`` has a row ``_key, _host, _whole, _failed, _line, _words`` for each line of a document, where ``_whole`` is the
     hash of its text and ``_failed`` tells whether it is rejected anyway; ``hosts`` has one row ``_host`` per document.
     ``_docs`` counts different texts, and ``_first`` is the smallest key of a document with the line that isn't
     rejected. Documents without a host form one host.
     """
-    counted = (lines.groupBy("_host", "_line", "_whole").agg(F.min(F.when(~F.col("_failed"), F.col("_key"))).alias("_least"))
-               .groupBy("_host", "_line").agg(F.count("*").alias("_docs"), F.min("_least").alias("_first"))
+    counted = (lines.groupBy("_host", "_line", "_whole").agg(F.min(F.when(~F.col("_failed"), F.col("_key"))).alias("_least"), F.max("_words").alias("_long"))
+               .groupBy("_host", "_line").agg(F.count("*").alias("_docs"), F.min("_least").alias("_first"), F.max("_long").alias("_long"))
                .where(F.col("_docs") > rules.min_docs))
     sizes = hosts.groupBy(F.col("_host").alias("_of")).agg(F.count("*").alias("_size"))
     return (counted.join(sizes, F.col("_host").eqNullSafe(F.col("_of")))
-            .where(F.col("_docs") > rules.min_share * F.col("_size"))
+            .where((F.col("_long") > rules.chance_words) | (F.col("_docs") > rules.min_share * F.col("_size")))
             .select("_host", "_line", "_docs", "_first"))
 
 

@@ -52,3 +52,10 @@ def test_long_passages_count_once_for_each_different_text(documents):
     judged = {r["doc_id"]: r for r in judge_documents(documents(*rows), QualityRules(min_docs=10)).collect()}
     assert [i for i in range(31) if judged[i]["kept"]] == [1]
     assert all(judged[i]["kept"] and not judged[i]["boilerplate"] for i in range(100, 130))
+
+
+def test_only_very_short_lines_need_a_share_of_the_host(documents):
+    own = "document {} has quite a few words of its own to read here"
+    rows = [(i, own.format(i) + ("\nRead our terms of use\nThank you" if i < 15 else "")) for i in range(100)]
+    judged = judge_documents(documents(*rows), QualityRules(min_docs=10, min_share=0.2)).collect()
+    assert {r["doc_id"]: r["n_boilerplate_words"] for r in judged} == {i: 5 if 0 < i < 15 else 0 for i in range(100)}
