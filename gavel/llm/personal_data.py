@@ -5,8 +5,9 @@ character-level bidirectional LSTM with CRF transitions finds further spellings
 ``(at)`` for the at sign or phone numbers without a plus sign. It is trained on text windows whose spans are
 labelled: those the patterns find, and written-out variants put between the words.
 
-Texts are tagged in windows that overlap by half. Each character takes its tag from the window in which it
-stands nearest to the middle, so that spans are read off one sequence of tags for the whole text.
+Texts are tagged in windows that overlap by two thirds. Each character takes its tag from the window in which it
+stands nearest to the middle, with a third of a window on either side in view, so that spans are read off one
+sequence of tags for the whole text.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ KINDS = ("email", "ip", "card", "phone")
 MAX_TEXTS = 2000
 LONGEST_TEXT = 100_000
 WINDOW = 80
-STRIDE = WINDOW // 2
+# Windows that texts are tagged in. The tag of a character is read with STRIDE characters on either side in view.
+STRIDE = 80
+TAGGED = 3 * STRIDE
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -95,10 +98,13 @@ def _variant(draw: np.random.Generator) -> tuple[int, str]:
     def name() -> str:
         return "".join(chr(97 + c) for c in draw.integers(0, 26, draw.integers(3, 9)))
 
+    def domain() -> str:
+        return pick("", "-").join(name() for _ in range(draw.integers(1, 5)))
+
     kind = int(draw.choice([0, 2, 3]))
     if kind == 0:
         sign = pick(" (at) ", "(at)", " [at] ", "[at]", " @ ")
-        return kind, name() + pick("", "." + name(), number(2)) + sign + name() + pick(".", " (dot) ", "[dot]", " . ") + pick("com", "org", "net", "de")
+        return kind, name() + pick("", "." + name(), number(2)) + sign + domain() + pick(".", " (dot) ", "[dot]", " . ") + pick("com", "org", "net", "de")
     if kind == 2:
         return kind, pick(".", "/", "  ").join(number(4) for _ in range(4))
     a, b, c = number(3), number(3), number(4)
@@ -168,26 +174,25 @@ def _tags(texts: list[str], tagger: Tagger) -> list[np.ndarray]:
     windows, places, out = [], [], []
     for number, text in enumerate(texts):
         out.append(np.zeros(len(text), np.int8))
-        if not _HINT.search(text):
-            continue
-        classes = np.full(max(WINDOW, -(-len(text) // STRIDE) * STRIDE + STRIDE), character_classes(" ")[0])
-        classes[:len(text)] = character_classes(text)
         hint = _HINT.search(text)
-        for begin in range(0, len(classes) - WINDOW + 1, STRIDE):
-            if hint and hint.start() < begin:
-                hint = _HINT.search(text, begin)
+        if not hint:
+            continue
+        # A window before the text and one after it, so that every character is in the middle of one.
+        classes = np.full(-(-len(text) // STRIDE) * STRIDE + 2 * STRIDE, character_classes(" ")[0])
+        classes[STRIDE:STRIDE + len(text)] = character_classes(text)
+        for begin in range(0, len(text), STRIDE):
+            if hint.start() < begin - STRIDE:
+                hint = _HINT.search(text, begin - STRIDE)
             if not hint:
                 break
-            if hint.start() < begin + WINDOW:
-                windows.append(classes[begin:begin + WINDOW])
+            if hint.start() < begin + 2 * STRIDE:
+                windows.append(classes[begin:begin + TAGGED])
                 places.append((number, begin))
-    for first in range(0, len(windows), 2048):
-        found = tagger.decode(np.stack(windows[first:first + 2048]))
-        for (number, begin), tags in zip(places[first:first + 2048], found):
-            # The middle half of a window, and the edge of the text where no other window has it.
-            low = 0 if begin == 0 else WINDOW // 4
-            part = out[number][begin + low:begin + 3 * WINDOW // 4]
-            part[:] = tags[low:low + len(part)]
+    for first in range(0, len(windows), 680):
+        found = tagger.decode(np.stack(windows[first:first + 680]))
+        for (number, begin), tags in zip(places[first:first + 680], found):
+            part = out[number][begin:begin + STRIDE]
+            part[:] = tags[STRIDE:STRIDE + len(part)]
     return out
 
 
