@@ -45,11 +45,19 @@ def test_equals_a_plain_trie(spark):
 
 def test_copies_and_a_long_conversation(spark):
     talk = {conv: [("user", "hello"), ("assistant", "hi")] for conv in range(300)}
-    talk[300] = [("user", "hello")] + [("assistant", f"line {k}") for k in range(3000)]
+    talk[300] = [("user", "hello")] + [("assistant", f"line {k}") for k in range(100)]
     talk[301] = [("user", "x" * 500_000)]
     assert trie_of(spark, talk) == plain_trie(talk)
 
 
+def test_very_long_conversation(spark):
+    turns = spark.range(5000).selectExpr("id % 2 AS conv_id", "id AS turn", "'user' AS role", "if(id < 4000, 'same', 'own' || id) AS text")
+    found = {(r.depth, r.conv_id): r for r in prefix_trie(turns).collect()}
+    assert len(found) == 1 + 2000 + 2 * 500
+    assert (found[0, 0].n_convs, found[0, 0].n_leaves, found[0, 0].saved_tokens) == (2, 2, 4 * 2000)
+    assert (found[2000, 0].n_children, found[2001, 1].parent_conv_id) == (2, 0)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, "a", ""), (1, 0, "user", None, ""), (None, 0, "user", "lost", ""), (2, 5, "", "a", ""), (2, 9, "user", "", ""),
             (3, 1, "user", "twice", ""), (3, 1, "user", "twice", "")]
