@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import contamination, html_text, licenses, mixing, near_duplicates, personal_data, quality, secrets, toxicity
+from gavel.llm import contamination, html_text, jaccard_join, licenses, mixing, near_duplicates, personal_data, quality, secrets, token_alignment, toxicity
 from gavel.llm.spans import written
 
 
@@ -86,3 +86,13 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(written(F.col("known"), personal_data.KINDS), 256).alias("base_sha256"),
                         written(F.concat("known", "added"), personal_data.KINDS).alias("spans"),
                         F.size("added").cast("long").alias("n_added"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of every document under an exact similarity join of four-word shingles."""
+    return jaccard_join.jaccard_components(_table(spark, tables_dir, "documents"))
+
+
+def score_token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual these pairs are in the corpus."""
+    return token_alignment.score_links(_table(spark, tables_dir, "documents"))
