@@ -7,13 +7,21 @@ through sales at different houses and spellings.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions import price_low, size_in_cm
 from gavel.functions.text import token_key, tokens
 
 ARTWORK = ["artfacts_artist_id", "title_tokens", "height_cm", "width_cm", "depth_cm"]
+IDENTIFIED = "artfacts_artist_id IS NOT NULL AND title_tokens != '' AND height_cm IS NOT NULL"
+
+
+def artwork_columns() -> list[Column]:
+    """What tells a record's artwork; it is identified if ``IDENTIFIED`` holds."""
+    sizes = [F.round(size.cast("decimal(28,6)"), 2).cast("decimal(18,2)").alias(name)
+             for name, size in zip(ARTWORK[2:], size_in_cm("converted_dimension"))]
+    return [F.col("artfacts_artist_id"), token_key(tokens("title")).alias("title_tokens"), *sizes]
 
 
 def curated_houses(house_names: DataFrame) -> DataFrame:
@@ -41,11 +49,8 @@ def lot_price_history(records: DataFrame, house_names: DataFrame) -> DataFrame:
     Rows without an artist, title words or a size identify no artwork. The house is the curated one, or else
     its text as it is.
     """
-    sizes = [F.round(size.cast("decimal(28,6)"), 2).cast("decimal(18,2)").alias(name)
-             for name, size in zip(ARTWORK[2:], size_in_cm("converted_dimension"))]
-    sold = (records.select("artfacts_artist_id", token_key(tokens("title")).alias("title_tokens"), *sizes, "sale_date",
-                           F.col("auction_sale_organization").alias("_text"), price_low("realized_price").alias("realized_usd"))
-            .where("artfacts_artist_id IS NOT NULL AND title_tokens != '' AND height_cm IS NOT NULL AND realized_usd IS NOT NULL"))
+    sold = (records.select(*artwork_columns(), "sale_date", F.col("auction_sale_organization").alias("_text"), price_low("realized_price").alias("realized_usd"))
+            .where(f"{IDENTIFIED} AND realized_usd IS NOT NULL"))
     named = (sold.withColumn("house_tokens", token_key(tokens("_text"))).join(curated_houses(house_names), "house_tokens", "left")
              .withColumn("house", F.coalesce("house", "_text")))
     sales = named.select(*ARTWORK, "sale_date", "house", "realized_usd").distinct()
@@ -54,6 +59,28 @@ def lot_price_history(records: DataFrame, house_names: DataFrame) -> DataFrame:
     return sales.join(counts, same).select(*sales.columns, "sales")
 
 
+def previous_sales(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """Each batch row with the latest earlier sale of its artwork, from a lot price history.
+
+    Of several sales on that day, the dearest counts, then the first house by name. Sales and the days asked
+    for are put in one order per artwork, and each day takes the last sale before it.
+    """
+    rows = batch.select("title", "lot", "sale_date", price_low("realized_price").alias("realized_usd"), *artwork_columns())
+    work = F.when(F.expr(IDENTIFIED), F.struct(*ARTWORK)).alias("_work")
+    rows = rows.select("artfacts_artist_id", "title", "lot", "sale_date", "realized_usd", work)
+    best = F.min(F.struct((-F.col("realized_usd")).alias("_order"), F.col("house").isNull().alias("_unnamed"), "house", "realized_usd", "sale_date"))
+    sales = history.where("sale_date IS NOT NULL").groupBy(F.struct(*ARTWORK).alias("_work"), "sale_date").agg(best.alias("_sale"))
+    asked = rows.select("_work", "sale_date").dropna().distinct()
+    earlier = Window.partitionBy("_work").orderBy(F.unix_date("sale_date")).rangeBetween(Window.unboundedPreceding, -1)
+    found = (sales.unionByName(asked, allowMissingColumns=True).withColumn("_previous", F.last("_sale", ignorenulls=True).over(earlier))
+             .where("_sale IS NULL AND _previous IS NOT NULL").select("_work", "sale_date", "_previous"))
+    previous_usd = F.col("_previous.realized_usd")
+    return rows.join(found, ["_work", "sale_date"], "left").select(
+        "artfacts_artist_id", "title", "lot", "sale_date", "realized_usd", F.col("_previous.sale_date").alias("previous_date"),
+        F.col("_previous.house").alias("previous_house"), previous_usd.alias("previous_usd"), F.date_diff("sale_date", "_previous.sale_date").alias("days_between"),
+        F.when(previous_usd != 0, F.col("realized_usd").cast("double") / previous_usd.cast("double")).alias("price_ratio"))
+
+
 def _linked_years(pairs: np.ndarray, base: int) -> np.ndarray:
     """Which years artworks link to the base year, directly or through others."""
     linked = np.arange(len(pairs)) == base

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel import functions as fx
-from gavel.operators import clusters, dedupe, ingest, matching, merge, reports, sales_history, topic_stats
+from gavel.operators import clusters, dedupe, ingest, market, matching, merge, reports, sales_history, spelling, topic_stats, versions
 from gavel.plans import pipeline
 from gavel.schema import CANONICAL_COLUMNS, VENDORS
 from gavel.session import work_dir
@@ -183,6 +183,11 @@ def latest_message_per_match_key(spark: SparkSession, tables_dir: str) -> DataFr
     return dedupe.latest_message_per_match_key(_routed(spark, tables_dir))
 
 
+def record_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each record that the feed sent, and from when to when it was valid."""
+    return versions.record_versions(_routed(spark, tables_dir))
+
+
 def partition_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-partition message counts, offset and time ranges, NULL keys and values."""
     return topic_stats.partition_offset_summary(messages_of(spark, tables_dir))
@@ -245,6 +250,43 @@ def repeat_sale_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_history.repeat_sale_price_index(lot_price_history(spark, tables_dir))
 
 
+def _all_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The master and the results before it."""
+    return master_of(spark, tables_dir).unionByName(_past_of(spark, tables_dir))
+
+
+def previous_sale_of_lot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest earlier sale of each staged lot's artwork, and what it gained or lost since."""
+    return sales_history.previous_sales(incoming_of(spark, tables_dir), lot_price_history(spark, tables_dir))
+
+
+def staged_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged price beside the median of the artist's sales in the same medium in the five years before."""
+    return market.staged_price_check(incoming_of(spark, tables_dir), _all_sales(spark, tables_dir))
+
+
+def misspelled_house_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """House spellings without a curated house that are within two edits of a curated spelling."""
+    return spelling.misspelled_house_names(canonical_house_names(spark, tables_dir), _house_names_of(spark, tables_dir))
+
+
+def market_totals_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and prices by artist, house and year with every subtotal."""
+    return market.market_totals_by_level(_all_sales(spark, tables_dir), _house_names_of(spark, tables_dir))
+
+
+def sale_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each house's auction weeks with their results."""
+    return market.sale_sessions(_all_sales(spark, tables_dir), _house_names_of(spark, tables_dir))
+
+
+def mergeable_price_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling one-year price percentiles per month, read from stored monthly summaries alone."""
+    stored = SnapshotTable(spark, f"{work_dir(spark, 'price-sketches')}/months")
+    stored.write_snapshot(market.monthly_price_sketches(_all_sales(spark, tables_dir)))
+    return market.rolling_year_percentiles(stored.read())
+
+
 def dimensions_in_cm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Master size texts as numeric height, width and depth in centimetres."""
     m = master_of(spark, tables_dir)
