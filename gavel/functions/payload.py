@@ -18,8 +18,9 @@ STRAY_BYTE = (r"\G((?:[\x00-\x7F]++|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-
 # The UTF-8 bytes of U+FFFD, read as Latin-1.
 REPLACEMENT = "\u00EF\u00BF\u00BD"
 
-# Numbers that a JSON reader would write differently, and every number outside strings.
-SPECIAL_NUMBER = r"[:\[,]\s*-?(?:[0-9]+[.eE]|0)"
+# Numbers that a JSON reader would write differently, after a key's closing quote and a colon (a time inside a
+# string has no quote there), and every number outside strings.
+SPECIAL_NUMBER = r'"\s*:\s*-?(?:[0-9]+[.eE]|0)'
 BARE_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 NUMBER_TEXT = r"\A-?[0-9][0-9.eE+-]*\z"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

@@ -222,3 +222,11 @@ def test_sizes_may_have_a_line_feed_in_the_label(spark):
     frame = spark.createDataFrame([("Sheet\n40 x 50cm",)], "t string")
     assert tuple(frame.select(*fx.size_in_cm("t")).first()) == (40.0, 50.0, None)
     assert _apply(spark, fx.extract_dimensions, ["50 x 70 cmø", "50 x 70 cm"]) == [None, "50 x 70cm"]
+
+
+def test_a_time_inside_a_text_is_not_a_special_number(spark):
+    from gavel.functions.payload import SPECIAL_NUMBER
+
+    texts = {'{"sale_date":"2021-03-05T10:00:00.000Z"}': False, '{"a": "x, 0.5 : 0"}': False, '{"a": 1.50}': True, '{"a" : -0}': True, '{"a":2e5}': True, '{"a":12}': False}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").selectExpr("text", f"text rlike r'{SPECIAL_NUMBER}' AS special").collect()
+    assert dict(map(tuple, rows)) == texts
