@@ -32,6 +32,7 @@ from gavel.sources.tables import export_with_markers, read_legacy_table
 from gavel.sources.topic import decode_messages as decode_message_columns
 from gavel.sources.topic import read_topic_dump
 from gavel.sources.warehouse import warehouse_query_scan as run_warehouse_query
+from gavel.streaming.master_stream import start_master_stream
 from gavel.streaming.staging_stream import read_message_files_stream, staged_rows, start_staging_stream
 
 
@@ -610,3 +611,13 @@ def stream_feed_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = read_message_files_stream(spark, tables_dir, file_glob="auction_messages.parquet")
     start_staging_stream(stream, f"{root}/staged", f"{root}/checkpoint").awaitTermination()
     return staged_rows(spark, f"{root}/staged")
+
+
+def stream_feed_to_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the topic into the master as a stream until everything present is processed; returns the new master."""
+    root = work_dir(spark, "master-stream")
+    master_table = SnapshotTable(spark, f"{root}/master")
+    _seed_master(spark, tables_dir, master_table)
+    stream = read_message_files_stream(spark, tables_dir, file_glob="auction_messages.parquet")
+    start_master_stream(stream, master_table, f"{root}/checkpoint").awaitTermination()
+    return master_table.read()
