@@ -8,8 +8,8 @@ and position, and their members are then compared in full.
 How rare a shingle is comes from a table of counts of fixed size, filled from all documents. Shingles that share a
 count are only put later than they could be: any order gives the same links.
 
-Many groups that share a shingle are joined without listing their pairs. Each is first compared with a few
-neighbours, and only sets that are then in different components are compared with each other.
+Where many sets share a shingle, their pairs are not listed. Each set is first compared with a few neighbours, and
+only those that are then in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -33,10 +33,13 @@ PERCENT = 85
 COUNT_BITS = 18
 # Each shingle flips one of these bits of its set; sets differ by at least as many shingles as bits.
 FLIP_WORDS = 16
+# Of lists up to this length, all pairs are looked at from the start.
+SHORT_LIST = 32
+ORDERS = 4
 # Sets sharing a shingle that are ordered, or compared with all others, in one task.
 BLOCK = 1000
 
-SIGNED = "doc_id {id}, n_shingles long, vertex binary, part_of binary, prefix array<long>, bits array<long>"
+SIGNED = "doc_id {id}, n_shingles long, digest binary, part_of binary, prefix array<long>, bits array<long>"
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
@@ -97,12 +100,12 @@ def _sign(counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays(
             [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array([_digest(s, len(s)) for s in sets], pa.binary()),
              pa.array([_digest(p, len(s)) for p, s in zip(prefixes, sets)], pa.binary()), _lists(prefixes), _lists([_flips(s) for s in sets])],
-            ["doc_id", "n_shingles", "vertex", "part_of", "prefix", "bits"])
+            ["doc_id", "n_shingles", "digest", "part_of", "prefix", "bits"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, sets in _sets(batches):
-        yield pa.RecordBatch.from_arrays([pa.array([_digest(s, len(s)) for s in sets], pa.binary()), _lists(sets)], ["vertex", "set"])
+        yield pa.RecordBatch.from_arrays([pa.array([_digest(s, len(s)) for s in sets], pa.binary()), _lists(sets)], ["digest", "set"])
 
 
 def _possible(a: str, b: str) -> Column:
@@ -114,17 +117,34 @@ def _possible(a: str, b: str) -> Column:
             & ((100 + PERCENT) * differing <= (100 - PERCENT) * sizes))
 
 
+def _meet_early(a: str, b: str) -> Column:
+    """Whether two sets can be similar enough if the shingle at these places is the first that they share."""
+    rest = F.least(F.col(f"{a}.n_shingles") - F.col(f"{a}.at"), F.col(f"{b}.n_shingles") - F.col(f"{b}.at"))
+    return (100 + PERCENT) * rest >= PERCENT * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
+
+
 def _linked(a: str, b: str) -> Column:
     """Whether the full sets in two columns are similar enough."""
     return (100 + PERCENT) * F.size(F.array_intersect(a, b)) >= PERCENT * (F.size(a) + F.size(b))
 
 
+def _confirmed(pairs: DataFrame, near: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets are similar enough; sets are read again from one document of each."""
+    wanted = near.join(pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct(), "vertex", "left_semi").select("doc_id", "digest", "vertex")
+    ids = wanted.select(F.col("doc_id").alias("_id")).distinct()
+    sets = (texts.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").mapInArrow(_full_sets, "digest binary, set array<long>")
+            .join(wanted.select("digest", "vertex"), "digest").dropDuplicates(["digest"]).select("vertex", "set"))
+    sets = saved(sets, "sets")
+    return pairs.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b").where(_linked("_a", "_b")).select("a", "b")
+
+
 def _neighbours(lists: DataFrame, of: str) -> DataFrame:
     """Pairs ``(a, b)`` of each vertex with the first of its list and with the one before it, in blocks of bounded size."""
     sized = lists.groupBy(of).agg(F.count("*").alias("_n"), F.min("vertex").alias("_first")).where("_n > 1")
     block = F.pmod(F.xxhash64("vertex"), F.ceil(F.col("_n") / BLOCK)).alias("_block")
-    order = Window.partitionBy(of, "_block").orderBy("n_shingles", "vertex")
-    beside = lists.join(sized, of).select(of, "vertex", "n_shingles", "_first", block).withColumn("_before", F.lag("vertex").over(order))
+    # Lists of the same sets have one of a few orders, which gives each set a few different neighbours.
+    order = Window.partitionBy(of, "_block").orderBy(F.xxhash64("vertex", F.pmod(of, F.lit(ORDERS))))
+    beside = lists.join(sized, of).select(of, "vertex", "_first", block).withColumn("_before", F.lag("vertex").over(order))
     return (beside.select("vertex", F.explode(F.array("_first", "_before")).alias("other")).where("vertex != other")
             .select(F.least("vertex", "other").alias("a"), F.greatest("vertex", "other").alias("b")).distinct())
 
@@ -140,52 +160,56 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     counts = shingle_counts(texts)
     signed = saved(texts.mapInArrow(lambda batches: _sign(counts, batches), SIGNED.format(id=id_type)), "prefixes")
-    vertices = saved(signed.where("n_shingles > 0").groupBy("vertex").agg(
-        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "part_of", "prefix", "bits")]), "vertices")
-
-    # Groups, each standing for its first member, and the prefix shingles that several groups have.
-    groups = vertices.groupBy("part_of").agg(F.min("vertex").alias("vertex"), F.count("*").alias("members"),
-                                             *[F.first(c).alias(c) for c in ("n_shingles", "prefix")])
-    postings = groups.select("part_of", "vertex", "n_shingles", F.posexplode("prefix").alias("at", "shingle"))
-    common = postings.groupBy("shingle").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
+    vertices = saved(signed.where("n_shingles > 0").groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "part_of", "prefix", "bits")])
+        .withColumn("vertex", F.monotonically_increasing_id()), "vertices")
+
+    # Each group goes by its first member. Only what several groups have is kept of their prefixes.
+    groups = saved(vertices.groupBy("part_of").agg(F.min("vertex").alias("group"), F.count("*").alias("members")), "groups")
+    postings = (vertices.join(groups.select("group"), F.col("vertex") == F.col("group"), "left_semi")
+                .select(F.col("vertex").alias("group"), F.posexplode("prefix").alias("at", "shingle")))
+    common = saved(postings.groupBy("shingle").agg(F.count("*").alias("n_groups")).where("n_groups > 1").select("shingle"), "shingles")
     postings = saved(postings.join(common, "shingle"), "postings")
-    meeting = postings.select("part_of").unionByName(groups.where("members > 1").select("part_of")).distinct()
-    near = saved(vertices.join(meeting, "part_of", "left_semi"), "candidates")
-    wanted = near.select(F.col("doc_id").alias("_id")).distinct()
-    sets = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").mapInArrow(_full_sets, "vertex binary, set array<long>")
-    sets = saved(sets.join(near.select("vertex"), "vertex", "left_semi").dropDuplicates(["vertex"]), "sets")
-
-    # Neighbours first: members of a group, and groups that share a shingle.
-    pairs = _neighbours(near.select("part_of", "vertex", "n_shingles"), "part_of").unionByName(
-        _neighbours(postings.select("shingle", "vertex", "n_shingles"), "shingle")).distinct()
+    several = groups.where("members > 1").select("group")
+    meeting = postings.select("group").unionByName(several).distinct()
+    near = saved(vertices.join(groups.join(meeting, "group", "left_semi").select("part_of", "group"), "part_of").drop("part_of"), "candidates")
+
+    # Groups expanded to their members, listed by shingle. A group of several is listed at its first one in any case.
+    whole = near.where("vertex = group").join(several, "group", "left_semi").select("group", F.get("prefix", F.lit(0)).alias("shingle"), F.lit(0).alias("at"))
+    lists = postings.select("group", "shingle", "at").unionByName(whole).distinct().join(near.select("group", "vertex", "n_shingles", "bits"), "group")
+    lengths = lists.groupBy("shingle").agg(F.count("*").alias("_n"))
+    lists = saved(lists.join(lengths, "shingle").drop("group"), "lists")
+    short, long = lists.where(F.col("_n") <= SHORT_LIST), lists.where(F.col("_n") > SHORT_LIST)
+
+    # All pairs of short lists, and neighbours in long ones, as far as they can be similar enough.
+    l, r = short.alias("l"), short.alias("r")
+    pairs = l.join(r, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.vertex") < F.col("r.vertex")) & _meet_early("l", "r") & _possible("l", "r"))
+    pairs = pairs.select(F.col("l.vertex").alias("a"), F.col("r.vertex").alias("b")).distinct()
     known = near.select("vertex", F.struct("n_shingles", "bits").alias("_known"))
-    pairs = pairs.join(known.toDF("a", "l"), "a").join(known.toDF("b", "r"), "b").where(_possible("l", "r")).select("a", "b")
-    links = pairs.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b").where(_linked("_a", "_b")).select("a", "b")
-    parts = connected_components(links).withColumnRenamed("component", "part")
-    labels = saved(near.select("vertex", "part_of").join(parts, "vertex", "left").withColumn("part", F.coalesce("part", "vertex")), "parts")
-
-    # Then all members of groups that share a shingle, or are one group, if they are still apart. The first common
-    # shingle of two prefixes decides, and the full sets are part of the condition, so that only links come out.
-    lists = (postings.select("part_of", "shingle", "at").unionByName(
-        groups.where("members > 1").select("part_of", F.get("prefix", F.lit(0)).alias("shingle"), F.lit(0).alias("at"))).distinct()
-        .join(labels, "part_of"))
-    apart = lists.groupBy("shingle").agg(F.min("part").alias("_low"), F.max("part").alias("_high"), F.count("*").alias("_n")).where("_low != _high")
-    blocks = F.ceil(F.col("_n") / BLOCK).cast("int")
-    members = (lists.join(apart.select("shingle", blocks.alias("_blocks")), "shingle")
-               .join(near.select("vertex", "n_shingles", "prefix", "bits"), "vertex").join(sets, "vertex"))
-    # One side of a long list is dealt over blocks, and the other goes to all of them.
+    beside = _neighbours(long.select("shingle", "vertex"), "shingle").join(known.toDF("a", "l"), "a").join(known.toDF("b", "r"), "b").where(_possible("l", "r"))
+    pairs = saved(pairs.unionByName(beside.select("a", "b")).distinct(), "pairs")
+
+    labels = near.select("vertex").join(connected_components(_confirmed(pairs, near, texts)), "vertex", "left")
+    labels = saved(labels.select("vertex", F.coalesce("component", "vertex").alias("part")), "parts")
+
+    # Then all pairs of long lists that are still in different components and can be similar enough. One side of
+    # a list is dealt over blocks, and the other goes to all of them.
+    parted = long.join(labels, "vertex")
+    apart = parted.groupBy("shingle").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low != _high").select("shingle")
+    members = parted.join(apart, "shingle").withColumn("_blocks", F.ceil(F.col("_n") / BLOCK).cast("int"))
     l = members.withColumn("_block", F.pmod(F.xxhash64("vertex"), F.col("_blocks")).cast("int")).alias("l")
     r = members.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).alias("r")
-    rest = F.least(F.col("l.n_shingles") - F.col("l.at"), F.col("r.n_shingles") - F.col("r.at"))
-    found = l.join(r, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l._block") == F.col("r._block")) & (F.col("l.part") < F.col("r.part"))
-                   & ((100 + PERCENT) * rest >= PERCENT * (F.col("l.n_shingles") + F.col("r.n_shingles"))) & _possible("l", "r")
-                   & (F.get(F.array_intersect("l.prefix", "r.prefix"), F.lit(0)) == F.col("l.shingle")) & _linked("l.set", "r.set"))
-    merged = connected_components(found.select(F.col("l.part").alias("a"), F.col("r.part").alias("b"))).toDF("part", "_whole")
+    rest = l.join(r, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l._block") == F.col("r._block")) & (F.col("l.part") < F.col("r.part"))
+                  & _meet_early("l", "r") & _possible("l", "r")).select(F.col("l.vertex").alias("a"), F.col("r.vertex").alias("b")).distinct()
+    found = _confirmed(saved(rest, "pairs"), near, texts)
+    for side in ("a", "b"):
+        found = found.join(labels.toDF(side, f"_{side}"), side)
+    merged = connected_components(found.select(F.col("_a").alias("a"), F.col("_b").alias("b"))).toDF("part", "_whole")
 
     # Components are named for the smallest key in them.
     named = labels.join(merged, "part", "left").select("vertex", F.coalesce("_whole", "part").alias("part")).join(near.select("vertex", "doc_id"), "vertex")
     names = named.groupBy("part").agg(F.min("doc_id").alias("component_id"))
     named = named.join(names, "part").select("vertex", "component_id")
-    own = vertices.select("vertex", F.col("doc_id").alias("own"))
-    return (signed.select("doc_id", "n_shingles", "vertex").join(own, "vertex", "left").join(named, "vertex", "left")
+    own = vertices.select("digest", "vertex", F.col("doc_id").alias("own"))
+    return (signed.select("doc_id", "n_shingles", "digest").join(own, "digest", "left").join(named, "vertex", "left")
             .select(F.col("doc_id").alias(key), "n_shingles", F.coalesce("component_id", "own", "doc_id").alias("component_id")))

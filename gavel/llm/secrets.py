@@ -26,7 +26,7 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 
 # Candidates for the tests, without base64 padding.
-CANDIDATE = r"(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 # Digits of each encoding in order of value; a string has the first encoding that covers it.
 ENCODINGS: dict[str, str] = {
     r"[0-9a-f]+": "0123456789abcdef",
@@ -47,6 +47,11 @@ def known_secrets(text: Column) -> Column:
     return F.concat(assigned, matches(text, ACCESS, 1), matches(text, HEX, 2))
 
 
+def key_strings(text: Column) -> Column:
+    """Spans of long runs of key characters with a letter and a digit."""
+    return F.filter(matches(text, CANDIDATE, 3), lambda m: m["found"].rlike("[0-9]") & m["found"].rlike("[A-Za-z]"))
+
+
 def _upper_tail(z: Column) -> Column:
     """Probability that a standard normal variable exceeds z, within 0.0002."""
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
@@ -112,7 +117,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """
     read = docs.select(F.col(key).alias("_key"), whole_text(text).alias("_text"))
     scanned = saved(read.select("_key", known_secrets(F.col("_text")).alias("known"),
-                                matches(F.col("_text"), CANDIDATE, 3).alias("_candidates")), "secrets")
+                                key_strings(F.col("_text")).alias("_candidates")), "secrets")
     outside = F.filter("_candidates", lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
     candidates = scanned.select(F.col("_key").alias("_of"), F.explode(outside).alias("_span")).withColumn("_token", F.col("_span.found"))
     random = (not_cleared(randomness(candidates, "_token"), "_token").groupBy("_of")

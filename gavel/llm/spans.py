@@ -8,6 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Matches that are placed one after the other.
+CHUNK = 256
+
+
 def matches(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
     """Leftmost non-overlapping matches as ``array<struct<start, end, kind, found>>``.
 
@@ -18,14 +22,19 @@ def matches(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
     parts = F.arrays_zip(F.split(text, pattern).alias("gap"), whole.alias("whole"), found.alias("found"))
     empty = F.array().cast("array<struct<start: int, end: int, kind: int, found: string>>")
 
-    def add(done: Column, part: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(part["gap"])
+    def add(done: Column, part: Column, begin: Column) -> Column:
+        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], begin) + F.length(part["gap"])
         return F.array_append(done, F.struct(
             start.alias("start"), (start + F.length(part["whole"])).alias("end"), F.lit(kind).alias("kind"), part["found"].alias("found")))
 
-    # The last part is what follows the last match.
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(
-        F.filter(parts, lambda part: part["whole"].isNotNull()), empty, add)).otherwise(empty)
+    # Appending copies an array, so matches are placed within chunks, and each chunk begins where the last one ended.
+    count = F.size(whole)
+    chunks = F.transform(F.sequence(F.lit(0), F.floor((count - 1) / CHUNK).cast("int")), lambda c: F.slice(parts, c * CHUNK + 1, F.least(F.lit(CHUNK), count - c * CHUNK)))
+    begins = F.aggregate(chunks, F.array(F.lit(0)), lambda done, chunk: F.array_append(done, F.aggregate(
+        chunk, F.element_at(done, -1), lambda n, part: n + F.length(part["gap"]) + F.length(part["whole"]))))
+    placed = F.flatten(F.transform(F.arrays_zip(chunks.alias("chunk"), begins.alias("begin")), lambda c: F.when(
+        c["chunk"].isNotNull(), F.aggregate(c["chunk"], empty, lambda done, part: add(done, part, c["begin"]))).otherwise(empty)))
+    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(empty)
 
 
 def written(spans: Column, kinds: Sequence[str]) -> Column:

@@ -34,7 +34,7 @@ BROADCAST_PAIRS = 2_000_000
 # Groups with at most so many pairs of tokens are listed without counting repeated ones first.
 SMALL_GROUP = 64
 # Different windows that a task remembers; then it starts anew.
-WINDOWS_HELD = 1 << 19
+WINDOWS_HELD = 1 << 17
 
 ALIGNED = ("doc_id {id}, n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<long>")
 
@@ -94,18 +94,23 @@ class _Windows:
         known = self.numbers.get((a, b))
         if known is not None:
             return known
-        groups, base = [], len(self.lengths_b)
+        groups, base, lengths_a, lengths_b = [], len(self.lengths_b), self.lengths_a, self.lengths_b
         i = j = end_a = end_b = 0
         while i < len(a):
             first_a, first_b = i, j
             while i == first_a or end_a != end_b:
                 if end_a <= end_b:
-                    end_a += self.lengths_a[a[i]]
+                    end_a += lengths_a[a[i]]
                     i += 1
                 else:
-                    end_b += self.lengths_b[b[j]]
+                    end_b += lengths_b[b[j]]
                     j += 1
             mine, theirs = a[first_a:i], b[first_b:j]
+            if len(mine) == len(theirs) == 1:
+                groups.append(f"{mine[0]}|{theirs[0]}")
+                self.links.append(mine[0] * base + theirs[0])
+                self.times.append(1)
+                continue
             groups.append(f"{','.join(map(str, mine))}|{','.join(map(str, theirs))}")
             if len(mine) * len(theirs) <= SMALL_GROUP:
                 self.links.extend([x * base + y for x in mine for y in theirs])

@@ -35,9 +35,10 @@ def edited(rng: random.Random, words: list[str], edits: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("block", [1000, 7])
-def test_equals_all_pairs(spark, documents, monkeypatch, block):
+@pytest.mark.parametrize("block, short", [(1000, 32), (7, 2)])
+def test_equals_all_pairs(spark, documents, monkeypatch, block, short):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    monkeypatch.setattr(jaccard_join, "SHORT_LIST", short)
     rng, rows = random.Random(block), []
     for _ in range(25):
         base = [rng.choice("abcdefghij") * rng.randrange(1, 4) for _ in range(rng.choice([3, 12, 60, 200]))]
