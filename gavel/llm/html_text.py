@@ -25,13 +25,16 @@ from gavel.llm.storage import broadcast_if_small, saved
 CONSTANT_SHARE = 0.7
 LEAST_PAGES = 5
 
+# Pairs of children above which equal ones are also matched from the start.
+LONG_LISTS = 10_000
+
 # Elements whose content is never text of the page.
 RAW = "script|style|title|textarea|noscript|template|iframe|svg|math|select|object"
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base col embed hr input link meta param source track".split())
-# Elements that an element of the same group ends without an end tag.
-ENDS_ITSELF = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
+# Open elements that a new element ends without an end tag, one after the other.
+ENDS = {"li": ("p", "li"), "dt": ("p", "dt", "dd"), "dd": ("p", "dt", "dd"), "tr": ("p", "td", "th", "tr"), "td": ("p", "td", "th"), "th": ("p", "td", "th")}
 # A new block ends an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol "
                            "p pre section table ul".split())
@@ -55,7 +58,7 @@ class Page:
     def __init__(self, source: str) -> None:
         self.labels, self.parents, self.children, self.outside = ["#page"], [0], [[]], [False]
         self.blocks: list[tuple[int, str]] = []
-        self.articles: set[int] = set()
+        self.articles, self.inside = False, [False]
         node, done, pieces = 0, 0, []
         for token in _TOKEN.finditer(source):
             pieces.append(source[done:token.start()])
@@ -83,7 +86,8 @@ class Page:
         return self.labels[node].partition(" ")[0]
 
     def _open(self, node: int, tag: str, attributes: str) -> int:
-        if tag in ENDS_PARAGRAPH and self._tag(node) == "p" or self._tag(node) in ENDS_ITSELF.get(tag, ()):
+        ended = ENDS.get(tag, ("p",) if tag in ENDS_PARAGRAPH else ())
+        while self._tag(node) in ended:
             node = self.parents[node]
         if tag in VOID:
             return node
@@ -91,7 +95,7 @@ class Page:
         words = set(re.split(r"[^a-z]+", f"{names.get('class', '')} {names.get('id', '')}")) if names else ()
         aside = (tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(words) or names.get("role") in ASIDE_ROLES
                  or bool(attributes and _HIDDEN.search(attributes))
-                 or (tag == PAGE_HEADER or PAGE_HEADER in words) and not self._within_article(node))
+                 or (tag == PAGE_HEADER or PAGE_HEADER in words) and not self.inside[node])
         new = len(self.labels)
         self.labels.append(f"{tag} {names.get('class', '')}")
         self.parents.append(node)
@@ -99,15 +103,11 @@ class Page:
         # The page itself is never beside the article, whatever its body is called.
         self.outside.append(self.outside[node] or aside and tag not in ("html", "body"))
         self.children[node].append(new)
-        if not self.outside[new] and (tag in ("article", "main") or names.get("role") == "main"):
-            self.articles.add(new)
+        article = not self.outside[new] and (tag in ("article", "main") or names.get("role") == "main")
+        self.articles = self.articles or article
+        self.inside.append(self.inside[node] or article)
         return new
 
-    def _within_article(self, node: int) -> bool:
-        while node and node not in self.articles:
-            node = self.parents[node]
-        return node > 0
-
     def _close(self, node: int, tag: str) -> int:
         at = node
         while at and self._tag(at) != tag:
@@ -117,15 +117,44 @@ class Page:
     def main_text(self, template: set[int]) -> str:
         """Blocks of the article (of the page if it marks none) without template nodes, one a line."""
         return "\n".join(text for node, text in self.blocks
-                         if not self.outside[node] and node not in template and (not self.articles or self._within_article(node)))
+                         if not self.outside[node] and node not in template and (not self.articles or self.inside[node]))
+
+
+def _shapes(page: Page, known: dict[tuple, int]) -> tuple[list[int], list[int]]:
+    """For each node a number that equal subtrees share, and the subtree's number of nodes."""
+    shapes, counts = [0] * len(page.labels), [1] * len(page.labels)
+    for node in range(len(page.labels) - 1, -1, -1):
+        shapes[node] = known.setdefault((page.labels[node], *[shapes[c] for c in page.children[node]]), len(known))
+        counts[node] += sum(counts[c] for c in page.children[node])
+    return shapes, counts
 
 
 def aligned_nodes(a: Page, b: Page) -> list[tuple[int, int]]:
-    """Pairs of nodes in the largest order-preserving match of two trees with equal labels."""
+    """Pairs of nodes in the largest order-preserving match of two trees with equal labels.
+
+    Equal subtrees at the ends of two lists of children always match whole, so only what stands between them is
+    compared child by child.
+    """
+    known: dict[tuple, int] = {}
+    (shapes_a, counts), (shapes_b, _) = _shapes(a, known), _shapes(b, known)
     sizes: dict[tuple[int, int], int] = {}
 
-    def table(x: int, y: int) -> list[list[int]]:
-        left, right = a.children[x], b.children[y]
+    def unequal(x: int, y: int) -> tuple[list[int], list[int], list[tuple[int, int]]]:
+        """The children to compare, and the pairs of equal ones around them; at the start only in long lists."""
+        left, right, n, m = a.children[x], b.children[y], 0, 0
+        while n < len(left) and n < len(right) and shapes_a[left[-1 - n]] == shapes_b[right[-1 - n]]:
+            n += 1
+        ends = list(zip(left[len(left) - n:], right[len(right) - n:]))
+        left, right = left[:len(left) - n], right[:len(right) - n]
+        if len(left) * len(right) > LONG_LISTS:
+            while m < len(left) and m < len(right) and shapes_a[left[m]] == shapes_b[right[m]]:
+                m += 1
+        return left[m:], right[m:], [*zip(left[:m], right[:m]), *ends]
+
+    def size(x: int, y: int) -> int | None:
+        return counts[x] if shapes_a[x] == shapes_b[y] else 1 if not a.children[x] or not b.children[y] else sizes.get((x, y))
+
+    def table(left: list[int], right: list[int]) -> list[list[int]]:
         rows = [[0] * (len(right) + 1)]
         for u in left:
             above, row = rows[-1], [0]
@@ -138,21 +167,35 @@ def aligned_nodes(a: Page, b: Page) -> list[tuple[int, int]]:
             rows.append(row)
         return rows
 
-    def size(x: int, y: int) -> int:
-        if not a.children[x] or not b.children[y]:
-            return 1
-        if (x, y) not in sizes:
-            sizes[x, y] = 1 + table(x, y)[-1][-1]
-        return sizes[x, y]
+    def measure(x: int, y: int) -> None:
+        """Find the sizes of the pair and of all pairs below it, the lowest first."""
+        waiting = [(x, y, False)]
+        while waiting:
+            x, y, ready = waiting.pop()
+            if size(x, y) is not None:
+                continue
+            left, right, equal = unequal(x, y)
+            if ready:
+                sizes[x, y] = 1 + table(left, right)[-1][-1] + sum(counts[u] for u, _ in equal)
+                continue
+            waiting.append((x, y, True))
+            by_label: dict[str, list[int]] = defaultdict(list)
+            for v in right:
+                by_label[b.labels[v]].append(v)
+            waiting += [(u, v, False) for u in left for v in by_label.get(a.labels[u], ()) if size(u, v) is None]
 
+    measure(0, 0)
     pairs, waiting = [], [(0, 0)]
     while waiting:
         x, y = waiting.pop()
         pairs.append((x, y))
         if a.children[x] and b.children[y]:
-            rows, i, j = table(x, y), len(a.children[x]), len(b.children[y])
+            left, right, equal = unequal(x, y)
+            waiting += equal
+            i, j = len(left), len(right)
+            rows = table(left, right) if i and j else []
             while i and j:
-                u, v = a.children[x][i - 1], b.children[y][j - 1]
+                u, v = left[i - 1], right[j - 1]
                 if a.labels[u] == b.labels[v] and rows[i][j] == rows[i - 1][j - 1] + size(u, v):
                     waiting.append((u, v))
                     i, j = i - 1, j - 1

@@ -48,8 +48,8 @@ def known_secrets(text: Column) -> Column:
 
 
 def key_strings(text: Column) -> Column:
-    """Spans of long runs of key characters with a letter and a digit."""
-    return F.filter(matches(text, CANDIDATE, 3), lambda m: m["found"].rlike("[0-9]") & m["found"].rlike("[A-Za-z]"))
+    """Spans of long runs of key characters with a letter and a digit that hold no access key or hex string."""
+    return F.filter(matches(text, CANDIDATE, 3), lambda m: m["found"].rlike("[0-9]") & m["found"].rlike("[A-Za-z]") & ~m["found"].rlike(f"{ACCESS}|{HEX}"))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -118,7 +118,8 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     read = docs.select(F.col(key).alias("_key"), whole_text(text).alias("_text"))
     scanned = saved(read.select("_key", known_secrets(F.col("_text")).alias("known"),
                                 key_strings(F.col("_text")).alias("_candidates")), "secrets")
-    outside = F.filter("_candidates", lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
+    assigned = F.filter("known", lambda k: k["kind"] == 0)
+    outside = F.filter("_candidates", lambda c: ~F.exists(assigned, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
     candidates = scanned.select(F.col("_key").alias("_of"), F.explode(outside).alias("_span")).withColumn("_token", F.col("_span.found"))
     random = (not_cleared(randomness(candidates, "_token"), "_token").groupBy("_of")
               .agg(F.array_distinct(F.collect_list("_span")).alias("random")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 CHUNK = 256
 
 
+def _given(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function`` of a value that is computed once, however often the function refers to it."""
+    return F.get(F.transform(F.array(value), function), F.lit(0))
+
+
 def matches(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
     """Leftmost non-overlapping matches as ``array<struct<start, end, kind, found>>``.
 
@@ -27,14 +32,20 @@ def matches(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
         return F.array_append(done, F.struct(
             start.alias("start"), (start + F.length(part["whole"])).alias("end"), F.lit(kind).alias("kind"), part["found"].alias("found")))
 
+    def chunked(given: Column) -> Column:
+        count = F.size(given)
+        return F.transform(F.sequence(F.lit(0), F.floor((count - 1) / CHUNK).cast("int")), lambda c: F.slice(given, c * CHUNK + 1, CHUNK))
+
+    def placed(chunks: Column) -> Column:
+        begins = F.aggregate(chunks, F.array(F.lit(0)), lambda done, chunk: F.array_append(done, F.aggregate(
+            chunk, F.element_at(done, -1), lambda n, part: n + F.length(part["gap"]) + F.length(part["whole"]))))
+        return F.flatten(_given(begins, lambda known: F.transform(
+            chunks, lambda chunk, k: F.aggregate(chunk, empty, lambda done, part: add(done, part, F.get(known, k))))))
+
     # Appending copies an array, so matches are placed within chunks, and each chunk begins where the last one ended.
-    count = F.size(whole)
-    chunks = F.transform(F.sequence(F.lit(0), F.floor((count - 1) / CHUNK).cast("int")), lambda c: F.slice(parts, c * CHUNK + 1, F.least(F.lit(CHUNK), count - c * CHUNK)))
-    begins = F.aggregate(chunks, F.array(F.lit(0)), lambda done, chunk: F.array_append(done, F.aggregate(
-        chunk, F.element_at(done, -1), lambda n, part: n + F.length(part["gap"]) + F.length(part["whole"]))))
-    placed = F.flatten(F.transform(F.arrays_zip(chunks.alias("chunk"), begins.alias("begin")), lambda c: F.when(
-        c["chunk"].isNotNull(), F.aggregate(c["chunk"], empty, lambda done, part: add(done, part, c["begin"]))).otherwise(empty)))
-    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(empty)
+    # The last part is what follows the last match.
+    found_parts = F.filter(parts, lambda part: part["whole"].isNotNull())
+    return F.when(F.regexp_like(text, F.lit(pattern)), _given(_given(found_parts, chunked), placed)).otherwise(empty)
 
 
 def written(spans: Column, kinds: Sequence[str]) -> Column:

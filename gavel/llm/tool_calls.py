@@ -8,10 +8,11 @@ JSON: keys in order, no white space, one form for each number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.llm.storage import saved
+from gavel.session import work_dir
 
 # How the types of a schema appear as SQL types of parsed JSON values.
 TYPES: dict[str, str] = {
@@ -50,25 +51,36 @@ def argument_errors(arguments: Column, parameters: Column) -> Column:
 
 
 def _levels(calls: DataFrame) -> DataFrame:
-    """``conv_id, call_id, level`` of the calls whose references end: one more than the calls they refer to.
+    """``conv_id, call_id, level`` of the calls whose references end: greater than those of the calls they refer to.
 
-    Calls in a circle of references, and those that refer to them, do not appear. Each round settles the
-    calls whose references are settled, so there are as many rounds as calls in the longest chain.
+    Where every reference of a conversation points to an earlier turn, the order of turns is valid, and ``level``
+    is the place in it. Other conversations take rounds, each of which settles the calls whose references are
+    settled. Calls in a circle of references, and those that refer to them, do not appear.
     """
-    known = calls.select("conv_id", F.col("call_id").alias("needs"))
-    needs = saved(calls.select("conv_id", "call_id", F.explode(F.array_distinct("references")).alias("needs"))
+    known = calls.select("conv_id", F.col("call_id").alias("needs"), F.col("turn").alias("_needs_turn"))
+    needs = saved(calls.select("conv_id", "call_id", "turn", F.explode(F.array_distinct("references")).alias("needs"))
                   .join(known, ["conv_id", "needs"]), "references")
+    forward = saved(needs.where("NOT coalesce(_needs_turn < turn, false)").select("conv_id").distinct(), "forward-references")
+    in_turn = Window.partitionBy("conv_id").orderBy("turn", "call_id")
+    by_turn = calls.join(forward, "conv_id", "left_anti").select("conv_id", "call_id", (F.row_number().over(in_turn) - 1).alias("level"))
+    if forward.isEmpty():
+        return by_turn
+    needs, rest = (df.join(forward, "conv_id", "left_semi") for df in (needs.select("conv_id", "call_id", "needs"), calls))
     waiting = needs.select("conv_id", "call_id").distinct()
-    settled = saved(calls.join(waiting, ["conv_id", "call_id"], "left_anti").select("conv_id", "call_id", F.lit(0).alias("level")), "levels")
+    first = rest.join(waiting, ["conv_id", "call_id"], "left_anti").select("conv_id", "call_id", F.lit(0).alias("level"))
+    # All settled calls are in one folder, so the plan of a round is as short as the first one's.
+    path, n = work_dir(calls.sparkSession, "levels"), -1
+    first.write.parquet(path)
     while True:
+        settled = calls.sparkSession.read.schema(first.schema).parquet(path)
+        if (now := settled.count()) == n:
+            return by_turn.unionByName(settled)
+        n = now
         of_needs = settled.select("conv_id", F.col("call_id").alias("needs"), "level")
         ready = (needs.join(settled, ["conv_id", "call_id"], "left_anti").join(of_needs, ["conv_id", "needs"], "left")
                  .groupBy("conv_id", "call_id").agg((F.max("level") + 1).alias("level"), F.count_if(F.col("level").isNull()).alias("_open"))
                  .where("_open = 0").drop("_open"))
-        ready = saved(ready, "levels")
-        if ready.isEmpty():
-            return settled
-        settled = settled.unionByName(ready)
+        ready.write.mode("append").parquet(path)
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
