@@ -33,6 +33,8 @@ class MixPlan:
 
 # Documents that one task orders at once, on average.
 DOCS_PER_BUCKET = 10_000
+# Quality weights are told apart in so many steps to deal documents to buckets.
+WEIGHT_STEPS = 20
 
 
 def quality_weight(text: str | Column, size: Column) -> Column:
@@ -41,6 +43,16 @@ def quality_weight(text: str | Column, size: Column) -> Column:
     return F.greatest(F.lit(0.05), 1 - symbols / F.greatest(size, F.lit(1)))
 
 
+def share_after(order: str, steps: str) -> Column:
+    """About which share of a source's documents comes after a place in its order.
+
+    It follows from the shares of documents with each step of weight, so that buckets of equal shares hold about as many
+    documents whatever the weights are. It never rises with the place.
+    """
+    parts = [F.get(steps, F.lit(k - 1)) * F.exp(-F.col(order) * k / WEIGHT_STEPS) for k in range(1, WEIGHT_STEPS + 1)]
+    return F.least(F.lit(1.0), sum(parts[1:], parts[0]))
+
+
 def source_targets(sizes: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     """Target of each source: ``_source, _docs, source_size, target``, from its ``_docs`` and ``source_size``.
 
@@ -77,16 +89,20 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan(), key: str = "doc_id",
     size = F.size(words(text)).cast("long")
     sized = docs.select(F.col(key).alias("_key"), F.col(source).alias("_source"), F.col(text).alias("_text"), size.alias("size"))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(plan.seed), F.col("_key").cast("string")), 11) + 0.5) / float(2**53)
-    keyed = saved(sized.select("_key", "_source", "size", (-F.log(uniform) / quality_weight("_text", F.col("size"))).alias("_order")),
-                  "mix-sizes")
-    targets = source_targets(keyed.groupBy("_source").agg(F.count("*").alias("_docs"), F.sum("size").alias("source_size")), plan)
-    targets = (targets.withColumn("_epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
+    weighted = sized.withColumn("_weight", quality_weight("_text", F.col("size")))
+    keyed = saved(weighted.select("_key", "_source", "size", (-F.log(uniform) / F.col("_weight")).alias("_order"),
+                                  F.floor(F.col("_weight") * WEIGHT_STEPS).cast("int").alias("_step")), "mix-sizes")
+    sources = keyed.groupBy("_source").agg(
+        F.count("*").alias("_docs"), F.sum("size").alias("source_size"),
+        F.array(*[F.avg((F.col("_step") == k).cast("double")) for k in range(1, WEIGHT_STEPS + 1)]).alias("_steps"))
+    targets = source_targets(sources.drop("_steps"), plan).join(sources.select(F.col("_source").alias("_of"), "_steps"), F.col("_source").eqNullSafe(F.col("_of")))
+    targets = (targets.drop("_of").withColumn("_epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
                .withColumn("_rest", F.round(F.col("target") - F.col("_epochs") * F.col("source_size")).cast("long"))
                .withColumnRenamed("_source", "_of"))
     # Documents with neighbouring keys share a bucket; sums of whole buckets place each bucket in its source.
     buckets = F.ceil(F.col("_docs") / DOCS_PER_BUCKET)
     dealt = (keyed.join(targets, F.col("_source").eqNullSafe(F.col("_of"))).drop("_of")
-             .withColumn("_bucket", F.floor((1 - F.exp(-F.col("_order"))) * buckets)))
+             .withColumn("_bucket", F.floor((1 - share_after("_order", "_steps")) * buckets)))
     earlier = Window.partitionBy("_in").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
     starts = (dealt.groupBy(F.col("_source").alias("_in"), F.col("_bucket").alias("_at")).agg(F.sum("size").alias("_sum"))
               .select("_in", "_at", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start")))

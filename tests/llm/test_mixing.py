@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from gavel.llm import mixing
-from gavel.llm.mixing import mix_sources
+from gavel.llm.mixing import mix_sources, share_after
 
 
 def _targets(sizes, weights=(5, 2, 1)):
@@ -41,3 +42,15 @@ def test_reruns_and_partitions_agree(documents):
     docs = documents(*[(i, "w " * (i % 9), f"s{i % 3}") for i in range(200)])
     assert sorted(mix_sources(docs).collect()) == sorted(mix_sources(docs.repartition(7)).collect())
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("weights", [(0.05,), (1.0,), (0.05, 0.5, 1.0), (0.08, 0.09, 0.6)])
+def test_buckets_are_even_whatever_the_weights(spark, weights):
+    steps = [0.0] * 20
+    for w in weights:
+        steps[int(w * 20) - 1] += 1 / len(weights)
+    weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("id") % len(weights) + 1).cast("int"))
+    placed = (spark.range(60_000).withColumn("order", -F.log(F.rand(3)) / weight).withColumn("steps", F.array(*map(F.lit, steps)))
+              .withColumn("bucket", F.floor((1 - share_after("order", "steps")) * 20)))
+    sizes = [r["count"] for r in placed.groupBy("bucket").count().collect()]
+    assert max(sizes) < 2 * 3000
