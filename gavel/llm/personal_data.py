@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavel.llm.sampling import smallest_hashes
 from gavel.llm.tagger import Tagger, character_classes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -159,11 +160,9 @@ def labelled_windows(texts: Iterable[str], windows: int = 6000, seed: int = 11)
 
 def train_tagger(docs: DataFrame, text: str = "text", steps: int = 400) -> Tagger:
     """Train on at most ``MAX_TEXTS`` texts, those with the smallest hashes, half of them with personal data."""
-    texts = docs.select(F.col(text).cast("string").alias("text")).where(F.length("text") <= LONGEST_TEXT).withColumn("_order", F.xxhash64("text"))
+    texts = docs.select(F.col(text).cast("string").alias("text")).where(F.length("text") <= LONGEST_TEXT)
     likely = F.regexp_like("text", F.lit(r"@[A-Za-z0-9-]+\.|\+[0-9]|[0-9]{2}\.[0-9]|[0-9]{12}"))
-    half = MAX_TEXTS // 2
-    chosen = (texts.where(likely).orderBy("_order").limit(half).unionByName(texts.where(~likely).orderBy("_order").limit(half))
-              .select("text").distinct())
+    chosen = smallest_hashes(texts, "text", likely, MAX_TEXTS // 2)
     tagger = Tagger(len(KINDS) + 1)
     tagger.fit(*labelled_windows(sorted(r["text"] for r in chosen.toLocalIterator())), steps=steps)
     return tagger
@@ -240,6 +239,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, key: str = "doc_id", tex
     """Personal data in each row of ``docs``: ``key, known, added``, two arrays of ``start, kind, end``.
 
     Positions are code points with the end exclusive; ``kind`` indexes ``KINDS``. NULL counts as an empty text.
+    Repeated rows come out as often as they went in. Other columns are ignored.
     """
     finder = PersonalDataFinder(tagger)
 

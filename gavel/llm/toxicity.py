@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavel.llm.sampling import smallest_hashes
 from gavel.llm.storage import saved
 
 # Labelled texts that the model is fitted to, at most.
@@ -148,12 +149,11 @@ def _stems(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> dict[s
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Fit a model to documents with labels 0 or 1; those without a label or text are left out.
 
-    At most ``MAX_LABELLED`` labels are used, those with the smallest hashes of their keys. Equal texts count
-    once. Without toxic texts the model has no stems and scores only threats.
+    At most ``MAX_LABELLED`` labels are used, half of them toxic, those with the smallest hashes of their keys. Equal
+    texts count once, as toxic if any of them is. Without toxic texts the model has no stems and scores only threats.
     """
-    sample = (labels.where(F.col(label).isNotNull())
-              .select(F.col(key).alias("_key"), (F.col(label) > 0).cast("double").alias("toxic"))
-              .orderBy(F.xxhash64(F.col("_key").cast("string")), "_key").limit(MAX_LABELLED))
+    sample = (smallest_hashes(labels.select(F.col(key).alias("_key"), label), "_key", F.col(label) > 0, MAX_LABELLED // 2)
+              .select("_key", F.col("group").cast("double").alias("toxic")))
     # The sample is bounded, so the documents stay where they are.
     texts = docs.select(F.col(key).alias("_doc"), F.col(text).alias("text")).where("text IS NOT NULL")
     chosen = saved(texts.join(F.broadcast(sample), F.col("_doc") == F.col("_key"))
@@ -194,7 +194,10 @@ def _weigher(model: ToxicityModel):
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, score`` for each row of ``docs``, from its whole text alone; NULL counts as empty."""
+    """``key, score`` for each row of ``docs``, from its whole text alone; NULL counts as empty.
+
+    Repeated rows come out as often as they went in. Other columns are ignored.
+    """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = model.scores(model.weights(batch.column(1).to_pylist()))

@@ -41,3 +41,14 @@ def test_no_documents(spark, documents, scratch_dir):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     mixed, _ = _run(spark, documents(), scratch_dir)
     assert mixed.count() == 0
+
+
+def test_documents_with_the_same_id_are_judged_each_for_itself(spark, documents, scratch_dir):
+    passage = " ".join(f"item{i}" for i in range(20))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    clean = {k: " ".join(f"d{k}w{i}" for i in range(40)) for k in range(5)}
+    docs = documents((None, clean[0]), (None, clean[1] + " " + passage), (None, "short"), (7, clean[2]), (7, clean[3] + " " + passage),
+                     (8, clean[4]), (8, clean[4]), (8, clean[4]))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = saved(stage(spark, docs, scratch_dir), "stage")
+    assert sorted(r["text"] for r in docs.collect()) == [clean[0], clean[2], clean[4]]
