@@ -15,13 +15,21 @@ from gavel.llm.storage import saved
 
 
 # Names that documents' own columns don't have.
-KEY, LINES = "__judged_doc_id", "__boilerplate"
+KEY, LINES = "__row_key", "__boilerplate"
 
 
-def _with_rows(docs: DataFrame, judged: DataFrame, columns: list[str]) -> DataFrame:
-    """Documents whose key is in ``judged``, with these columns of it in place of their own. Keys may be NULL."""
-    judged = judged.select(F.col("doc_id").alias(KEY), *columns).dropDuplicates([KEY])
-    return docs.drop(*columns).join(judged, F.col("doc_id").eqNullSafe(F.col(KEY))).drop(KEY)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a key that tells rows apart whose ``doc_id`` is repeated or NULL.
+
+    Only rows with the same ``doc_id``, source and text share it. Keys are ordered by ``doc_id``, NULL last.
+    """
+    content = F.xxhash64("source", "text", F.col("text").isNull())
+    return docs.withColumn(KEY, F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), content.alias("content")))
+
+
+def _with_rows(keyed: DataFrame, judged: DataFrame, columns: list[str]) -> DataFrame:
+    """Documents whose key is in ``judged``, with these columns of it in place of their own."""
+    return keyed.drop(*columns).join(judged.select(KEY, *columns).dropDuplicates([KEY]), KEY).drop(KEY)
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -31,20 +39,23 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep, without their boilerplate lines, and their length as it then is."""
-    judged = quality.judge_documents(docs).where("kept").withColumnRenamed("boilerplate", LINES)
-    return _measured(quality.remove_boilerplate(_with_rows(docs, judged, [LINES]), lines=LINES))
+    keyed = _keyed(docs)
+    judged = quality.judge_documents(keyed, key=KEY).where("kept").withColumnRenamed("boilerplate", LINES)
+    return _measured(quality.remove_boilerplate(_with_rows(keyed, judged, [LINES]), lines=LINES))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _with_rows(docs, near_duplicates.near_duplicates(docs).where("kept"), [])
+    """One document of each group of near duplicates, and one of several equal rows."""
+    keyed = _keyed(docs)
+    return _with_rows(keyed.dropDuplicates([KEY]), near_duplicates.near_duplicates(keyed, key=KEY).where("kept"), [])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a large share of benchmark passages."""
-    found = contamination.search_index(contamination.build_index(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    keyed = _keyed(docs)
+    found = contamination.search_index(contamination.build_index(keyed, key=KEY), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     clean = found.where(~contamination.is_contaminated(F.size("hits"), F.col("n_words")))
-    return _with_rows(docs, clean.withColumnRenamed("key", "doc_id"), [])
+    return _with_rows(keyed, clean.withColumnRenamed("key", KEY), [])
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +69,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document is to be repeated whole as often as ``taken`` allows, then up to the rest.
     """
-    return _with_rows(docs, mixing.mix_sources(docs).where("taken > 0"), ["size", "taken"])
+    keyed = _keyed(docs)
+    return _with_rows(keyed, mixing.mix_sources(keyed, key=KEY).where("taken > 0"), ["size", "taken"])
 
 
 STAGES = [
