@@ -31,6 +31,8 @@ WINDOW = 13
 WORDS_PER_HIT = 20
 # Benchmark words that one pass over the index looks up; more are looked up in further passes.
 BLOCK_WORDS = 500_000
+# Segments that a task holds in memory at once. Each has some megabytes.
+ROWS_AT_ONCE = 4
 
 SEGMENTS = "segment long, keys array<{key}>, firsts array<int>, sizes array<int>, terms array<long>, places array<int>, positions array<int>"
 
@@ -63,7 +65,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The stored segments of a positional index over whole texts. NULL texts have no words."""
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    return saved(texts.mapInArrow(_index, SEGMENTS.format(key=texts.schema["key"].dataType.simpleString())), "index")
+    return saved(texts.mapInArrow(_index, SEGMENTS.format(key=texts.schema["key"].dataType.simpleString())), "index", ROWS_AT_ONCE)
 
 
 def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from gavel.session import work_dir
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, rows_at_once: int | None = None) -> DataFrame:
     """``df`` written once to a new folder under the shared checkpoint folder, and read from there.
 
     Later steps read the stored rows instead of computing them again, also after executors are lost.
+    A task holds a whole row group in memory when it writes or reads rows with large arrays;
+    ``rows_at_once`` is the most rows of one.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    writer = df.write.option("parquet.block.row.count.limit", rows_at_once) if rows_at_once else df.write
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

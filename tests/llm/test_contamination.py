@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from gavel.llm import contamination
@@ -65,3 +66,11 @@ def test_near_matches_allow_other_words_between(spark, documents):
 def test_empty_tables(spark, documents):
     assert search_index(build_index(documents()), _items(spark, (1, "a"))).count() == 0
     assert [r["hits"] for r in search_index(build_index(documents((1, "a"))), _items(spark)).collect()] == [[]]
+
+
+def test_a_task_reads_few_segments_at_once(spark, documents):
+    # Each text is longer than a slice, so it is a segment of its own.
+    index = build_index(documents(*[(i, "word " * 500_000) for i in range(9)]).coalesce(1))
+    files = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in index.inputFiles()]
+    sizes = [file.row_group(k).num_rows for file in files for k in range(file.num_row_groups)]
+    assert sum(sizes) == 9 and max(sizes) <= contamination.ROWS_AT_ONCE
