@@ -216,3 +216,11 @@ def test_stream_survives_restart(spark, data_dir, scratch_dir):
     assert rows(staged) == rows(want)
     kept = ingest.filter_keys(read_topic_dump(spark, source)).count()
     assert rejected_rows(spark, folder).count() + staged.count() == kept
+
+
+def test_streams_read_a_dump_of_several_files(spark, data_dir, scratch_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    table_jobs.messages_of(spark, tables).repartition(3).write.parquet(f"{scratch_dir}/auction_messages.parquet")
+    table_jobs.master_of(spark, tables).write.parquet(f"{scratch_dir}/merged_auction_record.parquet")
+    assert rows(table_jobs.stream_feed_to_staging(spark, scratch_dir)) == rows(table_jobs.stream_feed_to_staging(spark, tables))
+    assert rows(table_jobs.stream_feed_to_master(spark, scratch_dir)) == rows(table_jobs.stream_feed_to_master(spark, tables))
