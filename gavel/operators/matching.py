@@ -12,7 +12,8 @@ in two levels:
 1. Each side is aggregated to its distinct signatures with row counts. Copies and
    near-copies of a record collapse here, with map-side partial aggregation,
    before anything is shuffled by key.
-2. Signatures are joined on the equality keys plus a *probe token*: the incoming
+2. Master signatures whose artist, lot and sale date no incoming signature has are
+   left out. The others are joined on the equality keys plus a *probe token*: the incoming
    house's longest token (or the empty text for an empty set), which must be one
    of the master house's tokens. The master side offers each of its tokens (or
    the empty text), so every true match meets exactly once, and candidates within
@@ -91,12 +92,18 @@ def signature_pairs(master_sigs: DataFrame, incoming_sigs: DataFrame,
 
     Both inputs come from ``signature_counts`` with prefixes ``m`` and ``i``;
     all their columns are kept.
+
+    Neither join broadcasts a side: its size is guessed from that of compressed files, and a master signature
+    has a row for each pair of its tokens.
     """
-    ms, isg = probed_master(master_sigs, m), probed_incoming(incoming_sigs, i)
+    same_keys = ((F.col(f"{m}_artist") == F.col(f"{i}_artist"))
+                 & F.col(f"{m}_lot").eqNullSafe(F.col(f"{i}_lot"))
+                 & F.col(f"{m}_date").eqNullSafe(F.col(f"{i}_date")))
+    keys = incoming_sigs.select(f"{i}_artist", f"{i}_lot", f"{i}_date")
+    ms = probed_master(master_sigs.join(keys.hint("merge"), same_keys, "left_semi"), m)
+    isg = probed_incoming(incoming_sigs, i).hint("merge")
     cond = (
-        (F.col(f"{m}_artist") == F.col(f"{i}_artist"))
-        & F.col(f"{m}_lot").eqNullSafe(F.col(f"{i}_lot"))
-        & F.col(f"{m}_date").eqNullSafe(F.col(f"{i}_date"))
+        same_keys
         & (F.col(f"{m}_probe") == F.col(f"{i}_probe")) & (F.col(f"{m}_title_probe") == F.col(f"{i}_title_probe"))
         & contains_all(_tokens_of_key(F.col(f"{m}_org")), _tokens_of_key(F.col(f"{i}_org")))
         & contains_all(_tokens_of_key(F.col(f"{m}_title")), _tokens_of_key(F.col(f"{i}_title")))
@@ -162,7 +169,7 @@ class Matcher:
         with_master = self.master_rows().join(sp, signature_equal("mr", "sm"), "inner")
         with_master = with_master.select(F.struct(*CANONICAL_COLUMNS).alias("m"),
                                          *[F.col(f"si_{p}") for p in SIGNATURE_PARTS])
-        both = with_master.join(self.incoming_rows(), signature_equal("si", "ir"), "inner")
+        both = with_master.join(self.incoming_rows().hint("merge"), signature_equal("si", "ir"), "inner")
         return both.select("m", F.struct(*[both[c] for c in CANONICAL_COLUMNS]).alias("i"))
 
     def unmatched_master(self) -> DataFrame:

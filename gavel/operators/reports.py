@@ -138,7 +138,7 @@ def incoming_self_matches(incoming: DataFrame) -> DataFrame:
                         token_key(tokens("auction_sale_organization")).alias("r_org"),
                         token_key(tokens("auction_sale_title")).alias("r_title"))
     joined = keyed.join(
-        reach,
+        reach.hint("merge"),
         (F.col("r_artist") == F.col("m_artist")) & F.col("r_lot").eqNullSafe(F.col("m_lot"))
         & F.col("r_date").eqNullSafe(F.col("m_date")) & (F.col("r_org") == F.col("m_org"))
         & (F.col("r_title") == F.col("m_title")),

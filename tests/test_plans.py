@@ -72,3 +72,7 @@ def test_upsert_rows_are_not_compared_pair_by_pair(spark, tables):
     plan = plan_of(merge.upsert(table_jobs.master_of(spark, tables), table_jobs.incoming_of(spark, tables)))
     # The fuzzy test runs only in the signature join, which is keyed on the probe token.
     assert "probe" in plan
+
+
+def test_self_match_sends_no_side_to_the_driver(spark, tables):
+    assert "Broadcast" not in plan_of(table_jobs.incoming_self_matches(spark, tables))
