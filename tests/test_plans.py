@@ -76,3 +76,8 @@ def test_upsert_rows_are_not_compared_pair_by_pair(spark, tables):
 
 def test_self_match_sends_no_side_to_the_driver(spark, tables):
     assert "Broadcast" not in plan_of(table_jobs.incoming_self_matches(spark, tables))
+
+
+def test_signature_join_broadcasts_no_side(spark, tables):
+    mt = matching.Matcher(table_jobs.master_of(spark, tables), table_jobs.incoming_of(spark, tables))
+    assert "Broadcast" not in plan_of(mt.sig_pairs)
