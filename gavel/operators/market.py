@@ -25,23 +25,25 @@ LEVELS = ["artfacts_artist_id", "house", "sale_year"]
 def staged_price_check(batch: DataFrame, sales: DataFrame) -> DataFrame:
     """Each batch row's price beside the median of the artist's earlier sales in the same medium.
 
-    Sales are counted per day and price, and each different question (artist, medium and day) is answered
-    once. Questions and sales meet in periods as long as the time looked back, of which a question touches
-    two, and each question is added up on its own, so that a prolific artist is dealt over many tasks.
+    Each different question (artist, medium and day) is answered once. Sales are listed by price for each artist,
+    medium and period as long as the time looked back, together with those of the period before, so that a
+    question needs one list. Questions never multiply with sales, also not those about a prolific artist.
     """
     rows = batch.select("artfacts_artist_id", "lot", "sale_date", "medium", price_low("realized_price").alias("realized_usd"))
-    sold = (sales.select(*CANONICAL_COLUMNS).distinct().select("artfacts_artist_id", "medium", "sale_date", price_low("realized_price").alias("price"))
-            .where("artfacts_artist_id IS NOT NULL AND medium IS NOT NULL AND sale_date IS NOT NULL AND price IS NOT NULL")
-            .groupBy("artfacts_artist_id", "medium", F.unix_date("sale_date").alias("sold_on"), "price").agg(F.count("*").alias("n"))
-            .withColumn("period", F.floor(F.col("sold_on") / COMPARABLE_DAYS)))
+    sold = (sales.select(*CANONICAL_COLUMNS).distinct()
+            .select("artfacts_artist_id", "medium", F.unix_date("sale_date").alias("sold_on"), price_low("realized_price").alias("price")).dropna())
     question = ["artfacts_artist_id", "medium", "day"]
     asked = rows.select("artfacts_artist_id", "medium", F.unix_date("sale_date").alias("day")).dropna().distinct()
-    periods = F.sequence(F.floor((F.col("day") - COMPARABLE_DAYS) / COMPARABLE_DAYS), F.floor((F.col("day") - 1) / COMPARABLE_DAYS))
-    prices = (asked.withColumn("period", F.explode(periods)).join(sold, ["artfacts_artist_id", "medium", "period"])
-              .where(F.col("sold_on").between(F.col("day") - COMPARABLE_DAYS, F.col("day") - 1)).groupBy(*question, "price").agg(F.sum("n").alias("n")))
-    of_question = Window.partitionBy(*question)
-    ranked = prices.withColumn("upto", F.sum("n").over(of_question.orderBy("price"))).withColumn("all", F.sum("n").over(of_question))
-    medians = ranked.groupBy(*question).agg(F.max("all").alias("comparable_sales"), F.min(F.when(2 * F.col("upto") >= F.col("all"), F.col("price"))).alias("median_usd"))
+    of_list = ["artfacts_artist_id", "medium", "period"]
+    own_period = F.floor(F.col("sold_on") / COMPARABLE_DAYS)
+    lists = (sold.withColumn("period", F.explode(F.array(own_period, own_period + 1)))
+             .groupBy(*of_list).agg(F.array_sort(F.collect_list(F.struct("price", "sold_on"))).alias("sold")))
+    comparable = F.filter("sold", lambda sale: sale["sold_on"].between(F.col("day") - COMPARABLE_DAYS, F.col("day") - 1))
+    # Of an even number of prices, the median is the lower middle one.
+    answer = F.transform(F.array(comparable), lambda c: F.struct(
+        F.size(c).cast("long").alias("comparable_sales"), F.get(c, F.floor((F.size(c) - 1) / 2).cast("int"))["price"].alias("median_usd")))
+    medians = (asked.withColumn("period", F.floor(F.col("day") / COMPARABLE_DAYS)).join(lists.hint("merge"), of_list)
+               .select(*question, F.inline(answer)))
     return (rows.withColumn("day", F.unix_date("sale_date")).join(medians, question, "left")
             .select("artfacts_artist_id", "lot", "sale_date", "medium", "realized_usd", F.coalesce("comparable_sales", F.lit(0)).alias("comparable_sales"),
                     "median_usd", F.when(F.col("median_usd") != 0, F.col("realized_usd").cast("double") / F.col("median_usd").cast("double")).alias("price_ratio")))

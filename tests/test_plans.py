@@ -81,3 +81,8 @@ def test_self_match_sends_no_side_to_the_driver(spark, tables):
 def test_signature_join_broadcasts_no_side(spark, tables):
     mt = matching.Matcher(table_jobs.master_of(spark, tables), table_jobs.incoming_of(spark, tables))
     assert "Broadcast" not in plan_of(mt.sig_pairs)
+
+
+def test_price_questions_do_not_multiply_with_sales(spark, tables):
+    # Each question meets one list of sales, so nothing is added up or ranked over pairs of both.
+    assert "Window" not in plan_of(table_jobs.staged_price_check(spark, tables))
