@@ -139,6 +139,18 @@ class Matcher:
                                               latest=incoming_order)
         self.sig_pairs = signature_pairs(self.master_sigs, self.incoming_sigs)
 
+    def matched_signatures(self) -> DataFrame:
+        """Each signature of either side that matches: ``side``, its ``rows``, and the ``matches`` that each row has.
+
+        Both sides come from one pass over the signature pairs.
+        """
+        def half(side: str, own: str, other: str) -> Column:
+            return F.struct(F.lit(side).alias("side"), F.col(f"{own}_org").alias("org"), F.col(f"{own}_title").alias("title"),
+                            F.col(f"{own}_rows").alias("rows"), F.col(f"{other}_rows").alias("matches"))
+        halves = self.sig_pairs.select("m_artist", "m_lot", "m_date", F.inline(F.array(half("master", "m", "i"), half("incoming", "i", "m"))))
+        return (halves.groupBy("side", "m_artist", "m_lot", "m_date", "org", "title")
+                .agg(F.first("rows").alias("rows"), F.sum("matches").alias("matches")).select("side", "rows", "matches"))
+
     def master_rows(self) -> DataFrame:
         return with_signature(self.master, "mr")
 

@@ -16,18 +16,18 @@ from gavel.operators.matching import Matcher, signature_counts, signature_pairs
 from gavel.schema import CANONICAL_COLUMNS, VENDOR_REQUIRED_KEYS, VENDORS
 
 
-def scalar_row(parts: dict[str, DataFrame]) -> DataFrame:
-    """One row holding named scalars, each given as a one-row, one-column aggregate.
+def scalar_row(parts: dict[str, DataFrame], measured: DataFrame) -> DataFrame:
+    """One row holding named scalars: one-row, one-column aggregates, and the columns of the one row of ``measured``.
 
     The scalars are stacked as (name, value) rows and pivoted back into columns,
     so the combination needs no cross join.
     """
-    long = None
+    long = measured.unpivot([], measured.columns, "metric", "value")
     for name, df in parts.items():
-        part = df.select(F.lit(name).alias("metric"), F.col(df.columns[0]).cast("long").alias("value"))
-        long = part if long is None else long.unionByName(part)
-    wide = long.groupBy().pivot("metric", list(parts)).agg(F.first("value"))
-    return wide.select([F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in parts])
+        long = long.unionByName(df.select(F.lit(name).alias("metric"), F.col(df.columns[0]).cast("long").alias("value")))
+    names = [*parts, *measured.columns]
+    wide = long.groupBy().pivot("metric", names).agg(F.first("value"))
+    return wide.select([F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
 
 
 def _rows(df: DataFrame) -> DataFrame:
@@ -42,16 +42,12 @@ def upsert_change_summary(master: DataFrame, incoming: DataFrame) -> DataFrame:
     every time.
     """
     mt = Matcher(master, incoming)
-    sp = mt.sig_pairs
-    m_matched = sp.groupBy("m_artist", "m_lot", "m_date", "m_org", "m_title").agg(F.first("m_rows").alias("r"))
-    i_matched = sp.groupBy("i_artist", "i_lot", "i_date", "i_org", "i_title").agg(F.first("i_rows").alias("r"))
-    totals = scalar_row({
-        "master_before": _rows(mt.master),
-        "incoming": _rows(mt.incoming),
-        "matched_master_rows": m_matched.agg(F.sum("r")),
-        "matched_incoming_rows": i_matched.agg(F.sum("r")),
-        "matched_pairs": sp.agg(F.sum(F.col("m_rows") * F.col("i_rows"))),
-    })
+    of_master = F.col("side") == "master"
+    matched = mt.matched_signatures().agg(
+        F.sum(F.when(of_master, F.col("rows"))).alias("matched_master_rows"),
+        F.sum(F.when(~of_master, F.col("rows"))).alias("matched_incoming_rows"),
+        F.sum(F.when(of_master, F.col("rows") * F.col("matches"))).alias("matched_pairs"))
+    totals = scalar_row({"master_before": _rows(mt.master), "incoming": _rows(mt.incoming)}, matched)
     return totals.select(
         "master_before", "incoming", "matched_master_rows", "matched_incoming_rows", "matched_pairs",
         (F.col("master_before") - F.col("matched_master_rows")).alias("untouched_master"),
@@ -64,24 +60,13 @@ def upsert_change_summary(master: DataFrame, incoming: DataFrame) -> DataFrame:
 def match_fanout_histogram(master: DataFrame, incoming: DataFrame) -> DataFrame:
     """For each side, how many rows match 0, 1, 2, ... rows of the other side."""
     mt = Matcher(master, incoming)
-    sp = mt.sig_pairs
-    m_keys = ["m_artist", "m_lot", "m_date", "m_org", "m_title"]
-    i_keys = ["i_artist", "i_lot", "i_date", "i_org", "i_title"]
-
-    def side(name: str, rows: DataFrame, sig_prefix: str, keys: list[str], other_rows: str) -> DataFrame:
-        fan = sp.groupBy(*keys).agg(F.sum(other_rows).alias("matches"), F.first(f"{sig_prefix}_rows").alias("rows"))
-        matched = fan.groupBy("matches").agg(F.sum("rows").alias("rows"))
-        # Rows matching nothing: every row counts +1 under 0, every matched row -1.
-        zero = (rows.select(F.lit(1).alias("rows"))
-                .unionByName(fan.select((-F.col("rows")).alias("rows")))
-                .agg(F.sum("rows").alias("rows"))
-                .select(F.lit(0).cast("long").alias("matches"), "rows")
-                .where(F.col("rows") > 0))
-        return zero.unionByName(matched).select(F.lit(name).alias("side"), F.col("matches").cast("long"),
-                                                F.col("rows").cast("long"))
-
-    return (side("master", mt.master, "m", m_keys, "i_rows")
-            .unionByName(side("incoming", mt.incoming, "i", i_keys, "m_rows")))
+    matched = mt.matched_signatures().groupBy("side", "matches").agg(F.sum("rows").alias("rows"))
+    # Rows matching nothing: every row counts +1 under 0, every matched row -1.
+    each = [rows.select(F.lit(side).alias("side"), F.lit(1).cast("long").alias("rows"))
+            for side, rows in (("master", mt.master), ("incoming", mt.incoming))]
+    zero = (each[0].unionByName(each[1]).unionByName(matched.select("side", (-F.col("rows")).alias("rows")))
+            .groupBy("side").agg(F.sum("rows").alias("rows")).where(F.col("rows") > 0))
+    return zero.select("side", F.lit(0).cast("long").alias("matches"), "rows").unionByName(matched)
 
 
 def match_key_group_sizes(master: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -86,3 +86,9 @@ def test_signature_join_broadcasts_no_side(spark, tables):
 def test_price_questions_do_not_multiply_with_sales(spark, tables):
     # Each question meets one list of sales, so nothing is added up or ranked over pairs of both.
     assert "Window" not in plan_of(table_jobs.staged_price_check(spark, tables))
+
+
+def test_reports_match_once(spark, tables):
+    # The histogram reads its counts twice, from one exchange.
+    assert plan_of(table_jobs.match_fanout_histogram(spark, tables)).count("Join Inner") == 2
+    assert plan_of(table_jobs.upsert_change_summary(spark, tables)).count("Join Inner") == 1
