@@ -536,12 +536,7 @@ def replace_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the new batch rows to the replaced master; read the result back."""
     t = _tables(spark, "append")
-    master, incoming = master_of(spark, tables_dir), incoming_of(spark, tables_dir)
-    mt = matching.Matcher(master, incoming)
-    version = t["master"].next_version()
-    t["master"].write_version(merge.replace_matching(master, incoming, mt), version)
-    t["master"].write_version(mt.new_incoming(), version, append=True)
-    t["master"].publish(version)
+    pipeline.refresh_master(t["master"], incoming_of(spark, tables_dir), master_of(spark, tables_dir))
     return t["master"].read()
 
 

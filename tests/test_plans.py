@@ -9,6 +9,7 @@ import pytest
 
 from gavel.operators import ingest, matching, merge
 from gavel.plans import table_jobs
+from gavel.sources.snapshots import SnapshotTable
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 ALL_PAIRS_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -92,3 +93,14 @@ def test_reports_match_once(spark, tables):
     # The histogram reads its counts twice, from one exchange.
     assert plan_of(table_jobs.match_fanout_histogram(spark, tables)).count("Join Inner") == 2
     assert plan_of(table_jobs.upsert_change_summary(spark, tables)).count("Join Inner") == 1
+
+
+def test_append_matches_once(spark, tables, monkeypatch):
+    write, plans = SnapshotTable.write_version, []
+
+    def noting(self, df, version, **how):
+        plans.append(plan_of(df))
+        return write(self, df, version, **how)
+    monkeypatch.setattr(SnapshotTable, "write_version", noting)
+    table_jobs.append_records(spark, tables)
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
