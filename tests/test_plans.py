@@ -104,3 +104,9 @@ def test_append_matches_once(spark, tables, monkeypatch):
     monkeypatch.setattr(SnapshotTable, "write_version", noting)
     table_jobs.append_records(spark, tables)
     assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+
+
+def test_upsert_passes_over_the_batch_once(spark, tables):
+    plan = plan_of(merge.upsert(table_jobs.master_of(spark, tables), table_jobs.incoming_of(spark, tables)))
+    # Only untouched master rows need a join of their own; new batch rows come with the merged ones.
+    assert len(re.findall(r"Join type: LeftAnti", plan)) == 1
