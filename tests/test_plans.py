@@ -110,3 +110,15 @@ def test_upsert_passes_over_the_batch_once(spark, tables):
     plan = plan_of(merge.upsert(table_jobs.master_of(spark, tables), table_jobs.incoming_of(spark, tables)))
     # Only untouched master rows need a join of their own; new batch rows come with the merged ones.
     assert len(re.findall(r"Join type: LeftAnti", plan)) == 1
+
+
+def test_replay_safe_ingest_matches_once(spark, tables, monkeypatch):
+    write, plans = SnapshotTable.write_version, []
+
+    def noting(self, df, version, **how):
+        plans.append(plan_of(df))
+        return write(self, df, version, **how)
+    monkeypatch.setattr(SnapshotTable, "write_version", noting)
+    table_jobs.replay_safe_ingest(spark, tables)
+    # Each match gives master signatures a row for each of their tokens.
+    assert len(re.findall(r"Arguments: explode.*\[m_title_probe#", plans[-1])) == 1
