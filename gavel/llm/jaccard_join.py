@@ -172,22 +172,23 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text")
     postings = saved(postings.join(common, "shingle"), "postings")
     several = groups.where("members > 1").select("group")
     meeting = postings.select("group").unionByName(several).distinct()
-    near = saved(vertices.join(groups.join(meeting, "group", "left_semi").select("part_of", "group"), "part_of").drop("part_of"), "candidates")
+    near = saved(vertices.select("doc_id", "digest", "vertex", "part_of", "n_shingles", "bits", F.get("prefix", F.lit(0)).alias("lead"))
+                 .join(groups.join(meeting, "group", "left_semi").select("part_of", "group"), "part_of").drop("part_of"), "candidates")
 
     # Groups expanded to their members, listed by shingle. A group of several is listed at its first one in any case.
-    whole = near.where("vertex = group").join(several, "group", "left_semi").select("group", F.get("prefix", F.lit(0)).alias("shingle"), F.lit(0).alias("at"))
-    lists = postings.select("group", "shingle", "at").unionByName(whole).distinct().join(near.select("group", "vertex", "n_shingles", "bits"), "group")
+    # A set is in many lists, so these only have numbers; its bits are looked up for the pairs that come out.
+    whole = near.where("vertex = group").join(several, "group", "left_semi").select("group", F.col("lead").alias("shingle"), F.lit(0).alias("at"))
+    lists = postings.select("group", "shingle", "at").unionByName(whole).distinct().join(near.select("group", "vertex", "n_shingles"), "group")
     lengths = lists.groupBy("shingle").agg(F.count("*").alias("_n"))
     lists = saved(lists.join(lengths, "shingle").drop("group"), "lists")
     short, long = lists.where(F.col("_n") <= SHORT_LIST), lists.where(F.col("_n") > SHORT_LIST)
 
     # All pairs of short lists, and neighbours in long ones, as far as they can be similar enough.
     l, r = short.alias("l"), short.alias("r")
-    pairs = l.join(r, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.vertex") < F.col("r.vertex")) & _meet_early("l", "r") & _possible("l", "r"))
-    pairs = pairs.select(F.col("l.vertex").alias("a"), F.col("r.vertex").alias("b")).distinct()
+    pairs = l.join(r, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.vertex") < F.col("r.vertex")) & _meet_early("l", "r"))
+    pairs = pairs.select(F.col("l.vertex").alias("a"), F.col("r.vertex").alias("b")).unionByName(_neighbours(long.select("shingle", "vertex"), "shingle")).distinct()
     known = near.select("vertex", F.struct("n_shingles", "bits").alias("_known"))
-    beside = _neighbours(long.select("shingle", "vertex"), "shingle").join(known.toDF("a", "l"), "a").join(known.toDF("b", "r"), "b").where(_possible("l", "r"))
-    pairs = saved(pairs.unionByName(beside.select("a", "b")).distinct(), "pairs")
+    pairs = saved(pairs.join(known.toDF("a", "l"), "a").join(known.toDF("b", "r"), "b").where(_possible("l", "r")).select("a", "b"), "pairs")
 
     labels = near.select("vertex").join(connected_components(_confirmed(pairs, near, texts)), "vertex", "left")
     labels = saved(labels.select("vertex", F.coalesce("component", "vertex").alias("part")), "parts")
@@ -196,7 +197,7 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text")
     # a list is dealt over blocks, and the other goes to all of them.
     parted = long.join(labels, "vertex")
     apart = parted.groupBy("shingle").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low != _high").select("shingle")
-    members = parted.join(apart, "shingle").withColumn("_blocks", F.ceil(F.col("_n") / BLOCK).cast("int"))
+    members = parted.join(apart, "shingle").join(near.select("vertex", "bits"), "vertex").withColumn("_blocks", F.ceil(F.col("_n") / BLOCK).cast("int"))
     l = members.withColumn("_block", F.pmod(F.xxhash64("vertex"), F.col("_blocks")).cast("int")).alias("l")
     r = members.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).alias("r")
     rest = l.join(r, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l._block") == F.col("r._block")) & (F.col("l.part") < F.col("r.part"))

@@ -63,3 +63,17 @@ def test_repeated_rows_and_null_keys(spark, documents):
 def test_empty_table_and_other_columns(spark, documents):
     assert jaccard_components(documents()).count() == 0
     assert jaccard_components(documents((1, "text")).selectExpr("doc_id", "text", "1 AS vertex", "2 AS part")).count() == 1
+
+
+def test_lists_by_shingle_are_small(spark, documents, monkeypatch):
+    """A set stands in a list for each shingle of its prefix, so what a list has of it must be a few numbers."""
+    stored, saved = {}, jaccard_join.saved
+
+    def noted(table, name):
+        stored[name] = table.dtypes
+        return saved(table, name)
+
+    monkeypatch.setattr(jaccard_join, "saved", noted)
+    jaccard_components(documents((1, "a b c d e"), (2, "a b c d f")))
+    assert {kind for _, kind in stored["lists"]} <= {"int", "bigint"}
+    assert "prefix" not in dict(stored["candidates"])
