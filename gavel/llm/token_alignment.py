@@ -1,8 +1,9 @@
 """Which tokens of two tokenizers stand for the same text, and how common each such pair is in a corpus.
 
 Every text is tokenised whole by a byte-level BPE vocabulary (A) and a SentencePiece model (B). Where tokens of
-both end at the same byte and both go on with a space-marked token, the text is cut into windows. A window is
-mostly one word, so its alignment is computed once and then looked up by its two tuples of token ids.
+both end at the same byte, the text is cut into groups. Most groups have one token on a side and are aligned all at
+once as arrays. The pairs of a window, a group with several tokens on both sides, are listed once and then looked up by
+its two tuples of token ids.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 import re
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
@@ -35,6 +36,10 @@ BROADCAST_PAIRS = 2_000_000
 SMALL_GROUP = 64
 # Different windows that a task remembers; then it starts anew.
 WINDOWS_HELD = 1 << 17
+# Different words whose pieces a process remembers; then it starts anew.
+WORDS_HELD = 1 << 17
+# Spaces and what follows up to the next space, without the first one.
+SPACED_WORD = re.compile(" ( *[^ ]*)")
 
 ALIGNED = ("doc_id {id}, n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<long>")
 
@@ -55,6 +60,26 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+def _by_word(encode: Callable[[list[str]], list[list[int]]]) -> Callable[[list[str]], list[list[int]]]:
+    """An encoder of texts that encodes each different word once.
+
+    It is for models that put a space before a text and have no piece with a space after another character, so
+    that the pieces of a word don't depend on the words around it.
+    """
+    known: dict[str, list[int]] = {}
+    one, ended = encode(["a", "a "])
+
+    def encode_texts(texts: list[str]) -> list[list[int]]:
+        if not known or len(known) > WORDS_HELD:
+            known.clear()
+            known[""] = ended[len(one):]
+        words = [SPACED_WORD.findall(f" {text}") for text in texts]
+        new = list(set(chain.from_iterable(words)).difference(known))
+        known.update(zip(new, encode(new)))
+        return [list(chain.from_iterable(map(known.__getitem__, of_text))) for of_text in words]
+    return encode_texts
+
+
 @lru_cache(maxsize=2)
 def load_tokenizers(folder: str | None) -> Tokenizers:
     """The tokenizers in a folder, by default the one that TOKENIZER_DIR names; loaded once per process."""
@@ -74,71 +99,102 @@ def load_tokenizers(folder: str | None) -> Tokenizers:
     b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECE_BPE))
     pieces = [b.id_to_piece(n) for n in range(b.get_piece_size())]
     bytes_b = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in pieces]
-    return Tokenizers(a.encode_ordinary, lambda texts: b.encode(texts, num_threads=1), bytes_a, bytes_b)
+    def encode_b(texts: list[str]) -> list[list[int]]:
+        return b.encode(texts, num_threads=1)
+
+    crossing = any("▁" in p.lstrip("▁") for p in pieces)
+    return Tokenizers(a.encode_ordinary, encode_b if crossing else _by_word(encode_b), bytes_a, bytes_b)
 
 
 class _Windows:
-    """Windows seen so far by their tuples of ids, and for each its groups as text and its linked pairs.
+    """Windows seen so far by their tuples of ids, and for each its text and its linked pairs.
 
     Pairs are numbered ``a * size of B's vocabulary + b``. All windows' pairs lie in one array after another.
     """
 
     def __init__(self, t: Tokenizers) -> None:
-        self.lengths_a, self.lengths_b = [len(x) for x in t.bytes_a], [len(x) for x in t.bytes_b]
+        self.base = len(t.bytes_b)
         self.numbers: dict[tuple[tuple[int, ...], tuple[int, ...]], int] = {}
         self.groups: list[str] = []
-        self.n_groups, self.ends, self.links, self.times = array("q"), array("q", [0]), array("q"), array("q")
+        self.ends, self.links, self.times = array("q", [0]), array("q"), array("q")
 
     def number(self, a: tuple[int, ...], b: tuple[int, ...]) -> int:
-        """The number of a window, which is aligned when it is first seen."""
+        """The number of a window, whose pairs are listed when it is first seen."""
         known = self.numbers.get((a, b))
         if known is not None:
             return known
-        groups, base, lengths_a, lengths_b = [], len(self.lengths_b), self.lengths_a, self.lengths_b
-        i = j = end_a = end_b = 0
-        while i < len(a):
-            first_a, first_b = i, j
-            while i == first_a or end_a != end_b:
-                if end_a <= end_b:
-                    end_a += lengths_a[a[i]]
-                    i += 1
-                else:
-                    end_b += lengths_b[b[j]]
-                    j += 1
-            mine, theirs = a[first_a:i], b[first_b:j]
-            if len(mine) == len(theirs) == 1:
-                groups.append(f"{mine[0]}|{theirs[0]}")
-                self.links.append(mine[0] * base + theirs[0])
-                self.times.append(1)
-                continue
-            groups.append(f"{','.join(map(str, mine))}|{','.join(map(str, theirs))}")
-            if len(mine) * len(theirs) <= SMALL_GROUP:
-                self.links.extend([x * base + y for x in mine for y in theirs])
-                self.times.extend([1] * (len(mine) * len(theirs)))
-            else:
-                repeated = Counter(theirs)
-                for x, n in Counter(mine).items():
-                    self.links.extend([x * base + y for y in repeated])
-                    self.times.extend([n * m for m in repeated.values()])
+        if len(a) * len(b) <= SMALL_GROUP:
+            self.links.extend([x * self.base + y for x in a for y in b])
+            self.times.extend([1] * (len(a) * len(b)))
+        else:
+            repeated = Counter(b)
+            for x, n in Counter(a).items():
+                self.links.extend([x * self.base + y for y in repeated])
+                self.times.extend([n * m for m in repeated.values()])
         self.numbers[a, b] = len(self.groups)
-        self.groups.append(";".join(groups))
-        self.n_groups.append(len(groups))
+        self.groups.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
         self.ends.append(len(self.links))
         return len(self.groups) - 1
 
-    def of_texts(self, windows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
-        """For texts whose windows begin at ``first``: numbers of groups, groups, where links begin, links, times."""
-        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        n_groups = np.bincount(text, np.array(self.n_groups)[windows], len(first) - 1).astype(np.int64)
+    def pairs(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many different pairs each of these windows has, then all their pairs and how often each occurs."""
         ends = np.array(self.ends)
         sizes = ends[windows + 1] - ends[windows]
         at = np.repeat(ends[windows + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        # Every pair number is below 2**40, and a slice has fewer than 2**23 texts.
-        keys, which = np.unique((np.repeat(text, sizes) << 40) + np.array(self.links)[at], return_inverse=True)
-        times = np.bincount(which, np.array(self.times)[at], len(keys)).astype(np.int64)
-        names = [self.groups[n] for n in windows.tolist()]
-        groups = [";".join(names[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
-        return n_groups, groups, np.searchsorted(keys, np.arange(len(first)) << 40), keys & (2**40 - 1), times
+        return sizes, np.array(self.links)[at], np.array(self.times)[at]
+
+
+class _Side(NamedTuple):
+    """One tokenizer's tokens of several texts in a row, and how groups divide them."""
+
+    ids: np.ndarray
+    first: np.ndarray  # where each group begins, and the end
+    group: np.ndarray  # the group of each token
+
+    @classmethod
+    def cut(cls, ids: np.ndarray, last: np.ndarray) -> _Side:
+        first = np.concatenate([[0], last + 1])
+        return cls(ids, first, np.repeat(np.arange(len(last)), np.diff(first)))
+
+
+def _digits(n: int) -> np.ndarray:
+    """The decimal digits of all numbers below ``n``, one in each row, after spaces."""
+    width = len(str(n))
+    return np.array([str(k).rjust(width) for k in range(n)], dtype=f"S{width}").view(np.uint8).reshape(n, width)
+
+
+def _written(a: _Side, b: _Side, digits: np.ndarray, tokens: np.ndarray) -> pa.Array:
+    """The groups of each text as ``a1,a2|b1;a3|b2,b3``; ``tokens`` counts those of each text, of both sides."""
+    # Each group's tokens of A stand before its tokens of B. Every token is written with the sign after it.
+    to_a, to_b = np.arange(len(a.ids)) + b.first[a.group], np.arange(len(b.ids)) + a.first[b.group + 1]
+    letters = np.full((len(a.ids) + len(b.ids), digits.shape[1] + 1), ord(","), dtype=np.uint8)
+    letters[to_a, :-1], letters[to_b, :-1] = digits[a.ids], digits[b.ids]
+    letters[to_a[a.first[1:] - 1], -1], letters[to_b[b.first[1:] - 1], -1] = ord("|"), ord(";")
+    ends = np.cumsum(tokens)
+    letters[ends[tokens > 0] - 1, -1] = ord(" ")
+    kept = letters != ord(" ")
+    offsets = np.concatenate([[0], np.cumsum(kept.sum(axis=1))])[np.concatenate([[0], ends])]
+    return pa.StringArray.from_buffers(len(tokens), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters[kept]))
+
+
+def _linked(a: _Side, b: _Side, text: np.ndarray, seen: _Windows) -> tuple[np.ndarray, np.ndarray]:
+    """Different pairs of each text, as ``text << 40`` plus the pair's number in ascending order, and how often each occurs.
+
+    ``text`` has the text of each group.
+    """
+    one_a, one_b = np.diff(a.first) == 1, np.diff(b.first) == 1
+    # A token alone on its side is linked with each token on the other.
+    of_b, of_a = np.flatnonzero(one_a[b.group]), np.flatnonzero((one_b & ~one_a)[a.group])
+    in_b, in_a = b.group[of_b], a.group[of_a]
+    several = np.flatnonzero(~one_a & ~one_b)
+    bounds = (x[several + k].tolist() for x in (a.first, b.first) for k in (0, 1))
+    windows = [seen.number(tuple(a.ids[i:k].tolist()), tuple(b.ids[j:m].tolist())) for i, k, j, m in zip(*bounds)]
+    sizes, links, times = seen.pairs(np.array(windows, dtype=np.int64))
+    # Every pair number is below 2**40, and a slice has fewer than 2**23 texts.
+    keys = np.concatenate([(text[in_b] << 40) + a.ids[a.first[in_b]] * seen.base + b.ids[of_b],
+                           (text[in_a] << 40) + a.ids[of_a] * seen.base + b.ids[b.first[in_a]], (np.repeat(text[several], sizes) << 40) + links])
+    keys, which = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(which, np.concatenate([np.ones(len(of_b) + len(of_a), dtype=np.int64), times]), len(keys)).astype(np.int64)
 
 
 def _tokens(t: Tokenizers, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
@@ -153,7 +209,7 @@ def _tokens(t: Tokenizers, texts: list[str]) -> Iterator[tuple[list[int], list[i
 def _align(folder: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     t = load_tokenizers(folder)
     lengths_a, lengths_b = (np.array([len(x) for x in table]) for table in (t.bytes_a, t.bytes_b))
-    spaced_a, spaced_b = (np.array([x[:1] == b" " for x in table]) for table in (t.bytes_a, t.bytes_b))
+    digits = _digits(max(len(lengths_a), len(lengths_b)))
 
     seen = _Windows(t)
     for batch in batches:
@@ -163,21 +219,18 @@ def _align(folder: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 seen = _Windows(t)
             found = list(_tokens(t, column.slice(begin, end - begin).to_pylist()))
             n_a, n_b = (np.array([len(ids[side]) for ids in found], dtype=np.int64) for side in (0, 1))
-            # The slice's texts are cut as one: each begins with a space, after an end that both share.
-            a, b = (list(chain.from_iterable(ids[side] for ids in found)) for side in (0, 1))
-            x, y = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
-            to_a, to_b = np.cumsum(lengths_a[x]) - lengths_a[x], np.cumsum(lengths_b[y]) - lengths_b[y]
-            after_a, after_b = np.flatnonzero(spaced_a[x]), np.flatnonzero(spaced_b[y])
-            _, at_a, at_b = np.intersect1d(to_a[after_a], to_b[after_b], assume_unique=True, return_indices=True)
-            cut_a, cut_b = [*after_a[at_a].tolist(), len(a)], [*after_b[at_b].tolist(), len(b)]
-            windows = np.array([seen.number(tuple(a[i:k]), tuple(b[j:m])) for i, k, j, m in zip(cut_a, cut_a[1:], cut_b, cut_b[1:])], dtype=np.int64)
-            first = np.searchsorted(after_a[at_a], np.concatenate([[0], np.cumsum(n_a)]))
-            n_groups, groups, offsets, links, times = seen.of_texts(windows, first)
+            # The slice's texts are cut as one: each ends where tokens of both end.
+            ids_a, ids_b = (np.array(list(chain.from_iterable(ids[side] for ids in found)), dtype=np.int64) for side in (0, 1))
+            _, last_a, last_b = np.intersect1d(np.cumsum(lengths_a[ids_a]), np.cumsum(lengths_b[ids_b]), assume_unique=True, return_indices=True)
+            a, b = _Side.cut(ids_a, last_a), _Side.cut(ids_b, last_b)
+            n_groups = np.diff(np.searchsorted(a.first, np.concatenate([[0], np.cumsum(n_a)])))
+            keys, times = _linked(a, b, np.repeat(np.arange(len(found)), n_groups), seen)
+            offsets = np.searchsorted(keys, np.arange(len(found) + 1) << 40)
             n_links = np.diff(np.concatenate([[0], np.cumsum(times)])[offsets])
             offsets = pa.array(offsets.astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(begin, end - begin), pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(n_links), pa.array(groups, pa.string()),
-                 pa.ListArray.from_arrays(offsets, pa.array(links)), pa.ListArray.from_arrays(offsets, pa.array(times))],
+                [batch.column(0).slice(begin, end - begin), pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(n_links), _written(a, b, digits, n_a + n_b),
+                 pa.ListArray.from_arrays(offsets, pa.array(keys & (2**40 - 1))), pa.ListArray.from_arrays(offsets, pa.array(times))],
                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links", "times"])
 
 

@@ -102,3 +102,19 @@ def test_large_groups_are_counted_alike(monkeypatch, size):
     for link, n in zip(windows.links, windows.times):
         links[link] += n
     assert windows.groups == ["1,0,0,1|0,1,0"] and links == {0: 4, 1: 2, 2: 4, 3: 2}
+
+
+def test_each_word_is_encoded_once():
+    from gavel.llm import token_alignment
+
+    asked = []
+
+    def encode(texts):
+        asked.extend(texts)
+        return [[ord(c) for c in f" {text}"] for text in texts]
+
+    by_word = token_alignment._by_word(encode)
+    asked.clear()
+    texts = ["to be or  not to be ", "be", " to"]
+    assert by_word(texts) == by_word(texts) == [[ord(c) for c in f" {text}"] for text in texts]
+    assert sorted(asked) == [" not", " to", "be", "or", "to"]
