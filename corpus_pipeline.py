@@ -24,7 +24,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
     Only rows with the same ``doc_id``, source and text share it. Keys are ordered by ``doc_id``, NULL last.
     """
     content = F.xxhash64("source", "text", F.col("text").isNull())
-    return docs.withColumn(KEY, F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), content.alias("content")))
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), content.alias("content"))
+    # The type that stored keys have: a join between different types would shuffle the texts once more.
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.withColumn(KEY, key.cast(f"struct<missing: boolean, id: {id_type}, content: bigint>"))
 
 
 def _with_rows(keyed: DataFrame, judged: DataFrame, columns: list[str]) -> DataFrame:

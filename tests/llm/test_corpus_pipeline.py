@@ -52,3 +52,10 @@ def test_documents_with_the_same_id_are_judged_each_for_itself(spark, documents,
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = saved(stage(spark, docs, scratch_dir), "stage")
     assert sorted(r["text"] for r in docs.collect()) == [clean[0], clean[2], clean[4]]
+
+
+def test_near_duplicates_shuffle_the_texts_once(spark, documents, scratch_dir):
+    docs = saved(documents(*((k, " ".join(f"d{k}w{i}" for i in range(40))) for k in range(5))), "stage")
+    plan = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    # The texts and the keys that are kept.
+    assert plan.count(f"Exchange hashpartitioning({corpus_pipeline.KEY}") == 2
