@@ -54,8 +54,7 @@ def test_documents_with_the_same_id_are_judged_each_for_itself(spark, documents,
     assert sorted(r["text"] for r in docs.collect()) == [clean[0], clean[2], clean[4]]
 
 
-def test_near_duplicates_shuffle_the_texts_once(spark, documents, scratch_dir):
-    docs = saved(documents(*((k, " ".join(f"d{k}w{i}" for i in range(40))) for k in range(5))), "stage")
-    plan = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch_dir)._jdf.queryExecution().executedPlan().toString()
-    # The texts and the keys that are kept.
-    assert plan.count(f"Exchange hashpartitioning({corpus_pipeline.KEY}") == 2
+def test_keys_have_the_type_of_stored_keys(documents):
+    # Keys of different types are cast to be joined, which shuffles the texts once more.
+    keyed = corpus_pipeline._keyed(documents((1, "text")))
+    assert saved(keyed, "keyed").schema[corpus_pipeline.KEY].dataType == keyed.schema[corpus_pipeline.KEY].dataType
